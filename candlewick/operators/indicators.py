@@ -136,14 +136,35 @@ def indicator_table(bars: DataFrame) -> DataFrame:
 
     ``bars`` holds one row per ticker and day (``ticker``, ``date``, ``open``,
     ``high``, ``low``, ``close``, ``volume``).  Indicators see each ticker's
-    whole history.
+    whole history.  The steps are grouped so that the plan has two window
+    operators: the first computes the previous close and the moving averages
+    of close, the second the 15-row means and the previous VPT term, from
+    per-day inputs computed in one projection between them.
     """
-    df = with_prev_close(bars)
-    df = with_sma_set(df)
-    df = with_daily_percentage(df)
-    df = with_atr(df)
-    df = with_rsi(df)
-    df = with_vpt(df)
+    ordered = by_ticker()
+    df = bars.withColumns({"prev_close": F.lag("close").over(ordered),
+                           **{f"sma_{n}": F.avg("close").over(trailing(n)) for n in SMA_SPANS}})
+    p = F.col("prev_close")
+    change = _zero_if_null(F.col("close") - p)
+    df = df.withColumns({
+        "daily_percentage": _zero_if_null(F.round(F.abs(F.try_divide(F.col("close") - p, p)) * 100, 3)),
+        "true_range": F.greatest(F.col("high") - F.col("low"), F.abs(F.col("high") - p),
+                                 F.abs(F.col("low") - p), F.lit(0.0)),
+        "gain": F.greatest(change, F.lit(0.0)),
+        "loss": F.least(change, F.lit(0.0)),
+        "vpt_term": _zero_if_null(F.try_divide(F.col("volume") * (F.col("close") - p), p)),
+    })
+    df = df.withColumns({"atr": F.avg("true_range").over(trailing(ATR_SPAN)),
+                         "avg_gain": F.avg("gain").over(trailing(RSI_SPAN)),
+                         "avg_loss": F.avg("loss").over(trailing(RSI_SPAN)),
+                         "_prev_term": F.lag("vpt_term").over(ordered)})
+    strength = F.try_divide(F.lit(100.0) * F.col("avg_gain"),
+                            F.col("avg_gain") + F.abs(F.col("avg_loss")))
+    df = df.withColumns({
+        "rsi": _zero_if_null(F.round(strength, 4)),
+        "vpt": F.when(F.col("_prev_term").isNull(), F.col("vpt_term"))
+                .otherwise(F.col("vpt_term") + F.col("_prev_term")),
+    })
     return df.select(*INDICATORS_SCHEMA.fieldNames())
 
 

@@ -8,6 +8,8 @@ loaded feed table adds ``source_file`` and ``ingested_at`` per file.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,10 @@ def read_feed_csv(spark: SparkSession, path: str | list[str],
     """Read vendor CSV files as text, binding columns by header name.
 
     Columns are matched to the header by name, whatever their order, and
-    columns the library does not know are ignored.  ``source_file`` is the
+    columns the library does not know are ignored.  Files read in one call
+    must share one header layout (Spark takes the header of the first file);
+    files of another layout are read in their own call and combined with
+    ``unionByName``.  ``source_file`` is the
     base name of the file each line came from; ``ingested_at`` is the given
     load time (or the read time when none is given).
     """
@@ -32,11 +37,11 @@ def read_feed_csv(spark: SparkSession, path: str | list[str],
            .option("header", "true")
            .option("inferSchema", "false")
            .option("mode", "PERMISSIVE")
-           .option("enforceSchema", "false")
            .csv(path))
     by_name = {}
     for name in raw.columns:
-        key = CSV_HEADER_NAMES.get(name.strip().lower())
+        # Spark names a column with an empty header _c<position>.
+        key = "_c0" if re.fullmatch(r"_c\d+", name) else CSV_HEADER_NAMES.get(name.strip().lower())
         if key and key not in by_name:
             by_name[key] = name
     cols = [(F.col(f"`{by_name[c]}`") if c in by_name else F.lit(None)).cast("string").alias(c)
