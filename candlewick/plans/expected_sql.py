@@ -342,3 +342,8 @@ FROM r LEFT JOIN s ON r.ticker = s.ticker
 LEFT JOIN y ON r.ticker = y.ticker AND r.year = y.year
 WHERE s.ticker IS NULL OR NOT s.ok OR y.ticker IS NULL
 """
+
+REQUEST_RATES_SQL = f"""
+SELECT date_trunc('hour', received_at) AS hour, status, count(*) AS requests
+FROM ({REQUEST_PARSE_SQL}) GROUP BY 1, 2
+"""
