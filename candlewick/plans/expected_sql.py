@@ -347,3 +347,25 @@ REQUEST_RATES_SQL = f"""
 SELECT date_trunc('hour', received_at) AS hour, status, count(*) AS requests
 FROM ({REQUEST_PARSE_SQL}) GROUP BY 1, 2
 """
+
+BAD_PRINTS_SQL = f"""
+SELECT * FROM (
+  SELECT ticker, date, open, high, low, close, volume,
+         list_sort(list_filter([
+           CASE WHEN close = 0 THEN 'zero_close' END,
+           CASE WHEN close IS NULL THEN 'missing_close' END,
+           CASE WHEN high < low THEN 'high_below_low' END,
+           CASE WHEN volume = 0 THEN 'zero_volume' END,
+           CASE WHEN open IS NULL OR high IS NULL OR low IS NULL THEN 'missing_price' END],
+           lambda i: i IS NOT NULL)) AS issues
+  FROM ({CLEAN_BARS_SQL}))
+WHERE len(issues) > 0
+"""
+RSI_SIGNALS_SQL = f"""
+SELECT ticker, date, close, rsi,
+       CASE WHEN rsi >= 70 THEN 'overbought' WHEN rsi <= 30 THEN 'oversold' END AS signal
+FROM (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date) AS n,
+             row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS back
+      FROM ({INDICATOR_TABLE_SQL}))
+WHERE back = 1 AND n > 14 AND (rsi >= 70 OR rsi <= 30)
+"""

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.operators import candles, cleaning, dashboard, history, indicators, requests
+from candlewick.operators import candles, cleaning, dashboard, history, indicators, requests, screens
 from candlewick.operators.indicators import in_year
 from candlewick.plans import jobs
 from candlewick.schema import HISTORY_SCHEMA, INDICATORS_SCHEMA
@@ -178,6 +178,14 @@ def latest_indicators(spark: SparkSession, folder: str) -> DataFrame:
         *INDICATORS_SCHEMA.fieldNames())
 
 
+def bad_prints(spark: SparkSession, folder: str) -> DataFrame:
+    return screens.bad_prints(bars(spark, folder))
+
+
+def rsi_signals(spark: SparkSession, folder: str) -> DataFrame:
+    return screens.rsi_signals(indicator_rows(spark, folder))
+
+
 # Histories and the store ------------------------------------------------------------
 
 def column_series(spark: SparkSession, folder: str, column: str = "close") -> DataFrame:
