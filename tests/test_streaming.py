@@ -50,6 +50,35 @@ def test_stream_with_restart_equals_batch(spark, scratch):
     assert sorted(bar_stream.clean_bars(spark, tables).collect()) == expected_bars
 
 
+def test_compaction_keeps_merged_reads(spark, scratch):
+    later = LOADED + dt.timedelta(days=5)
+    tables = bar_stream.BarTables(f"{scratch}/tables")
+    watched = f"{scratch}/landing"
+    drops = [_ramp_lines(40, "history_s000.csv", LOADED),
+             _ramp_lines(5, "corr_a.csv", later, close_shift=0.5, first_day=10)
+             + [("9", "", "2020-01-02", "1", "1", "1", "1", "1", "corr_a.csv", later)],
+             _ramp_lines(3, "corr_b.csv", later + dt.timedelta(days=1), close_shift=0.25, first_day=12)]
+    seen = []
+    for i, drop in enumerate(drops):
+        seen += drop
+        feed_df(spark, drop).write.mode("append").parquet(watched)
+        bar_stream.start_bar_stream(spark, watched, tables, with_indicators=True).awaitTermination()
+        if i == 1:
+            before = (sorted(bar_stream.clean_bars(spark, tables).collect()),
+                      sorted(bar_stream.current_indicators(spark, tables).collect()))
+            bar_stream.compact(spark, tables)
+            after = (sorted(bar_stream.clean_bars(spark, tables).collect()),
+                     sorted(bar_stream.current_indicators(spark, tables).collect()))
+            assert before == after
+            assert len(SegmentLog(spark, tables.lines).committed()) == 1
+    everything = feed_df(spark, seen)
+    assert sorted(bar_stream.clean_bars(spark, tables).collect()) == \
+        sorted(cleaning.clean_bars(everything).collect())
+    assert sorted(bar_stream.current_indicators(spark, tables).collect()) == \
+        sorted(indicators.indicator_table(cleaning.clean_bars(everything)).collect())
+    assert bar_stream.quarantined_lines(spark, tables).count() == 1
+
+
 def test_late_bar_rewrites_at_most_101_rows(spark):
     rows = _ramp_lines(300, "history_s000.csv", LOADED)
     base = cleaning.clean_bars(feed_df(spark, rows))
