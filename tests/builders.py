@@ -10,7 +10,7 @@ from candlewick.schema import BARS_SCHEMA, FEED_SCHEMA, REQUEST_LOG_SCHEMA
 
 LOADED = dt.datetime(2025, 1, 2, 7, 1)
 
-# A header CSV as the vendor writes it: a gap up, a gap down, an unchanged
+# A header CSV as the vendor writes it, made up for the tests: a gap up, a gap down, an unchanged
 # day and a year boundary (AAA); a series that never moves (FLAT); a single
 # bar (ONE); a zero close (ZERO); a missing volume and a missing close (GAP).
 TINY_CSV = """,Ticker,Date,Open,High,Low,Close,Volume
