@@ -47,6 +47,15 @@ def _zero_if_null(value: Column) -> Column:
     return F.coalesce(value, F.lit(0.0)) + F.lit(0.0)
 
 
+def fill_null_zero(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Replace null and NaN with 0 in the named numeric columns only.
+
+    The fill is always scoped: a blanket fill would also turn a missing price
+    into a zero price, which the indicators would then read as a real print.
+    """
+    return df.na.fill(0.0, subset=columns)
+
+
 def with_prev_close(df: DataFrame) -> DataFrame:
     """Add ``prev_close``: the close of the ticker's previous bar; null on its first bar."""
     if "prev_close" in df.columns:

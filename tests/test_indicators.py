@@ -133,3 +133,9 @@ def test_latest_indicators_picks_last_day(spark):
     latest = {r["ticker"]: r["date"] for r in indicators.latest_indicators(table).collect()}
     assert latest == {"AAA": D(2020, 1, 6), "FLAT": D(2020, 1, 3), "ONE": D(2020, 1, 2),
                       "ZERO": D(2020, 1, 6), "GAP": D(2020, 1, 7)}
+
+
+def test_fill_null_zero_is_scoped(spark):
+    df = spark.createDataFrame([(None, None, float("nan"))], "a double, b double, c double")
+    row = indicators.fill_null_zero(df, ["a", "c"]).collect()[0]
+    assert (row["a"], row["b"], row["c"]) == (0.0, None, 0.0)
