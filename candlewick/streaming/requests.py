@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.operators.dashboard import answer_requests
-from candlewick.operators.requests import classify_requests, parse_requests
+from candlewick.operators.requests import classify_requests, parse_requests, utc_hour
 from candlewick.schema import REQUEST_LOG_SCHEMA
 from candlewick.streaming.segments import SegmentLog, latest_per_key
 
@@ -83,7 +83,7 @@ def start_request_rates(spark: SparkSession, source_dir: str, tables: StreamTabl
     """Keep hourly request counts by status; each batch writes the hours it changed."""
     requests = _request_stream(spark, source_dir, max_files_per_trigger)
     parsed = classify_requests(requests)
-    counts = (parsed.groupBy(F.date_trunc("hour", "received_at").alias("hour"), "status")
+    counts = (parsed.groupBy(utc_hour("received_at").alias("hour"), "status")
               .agg(F.count(F.lit(1)).alias("requests")))
 
     def record(batch: DataFrame, batch_id: int) -> None:
