@@ -7,11 +7,15 @@ day the latest load wins (latest ``ingested_at``, then greatest
 ``source_file``, then greatest line number), so corrections replace the
 original print and double loads collapse.
 
-Scale: de-duplication runs in the same hash partitioning by ticker and the
-same sort as the indicator windows, so cleaning and all indicators cost one
-shuffle.  After de-duplication a ticker holds at most one row per trading day,
-so a window partition is bounded by the calendar (about 250 rows a year), not
-by the size of the feed.
+Scale: exact copies of a line (double loads) are first collapsed with a hash
+aggregate, which pre-aggregates on the map side and spreads the copies of
+one hot ticker or file over all tasks.  Choosing the latest version then runs
+in the same hash partitioning by ticker and the same sort as the indicator
+windows, so cleaning and all indicators cost two shuffles.  After the
+collapse a ticker holds one row per distinct delivered version of a day, and
+after de-duplication one row per trading day, so a window partition is
+bounded by the calendar (about 250 rows a year) and the handful of
+corrections, not by the size of the feed or the number of copies.
 """
 
 from __future__ import annotations
@@ -66,16 +70,20 @@ def _version_order() -> list:
 
 
 def clean_bars(feed: DataFrame, partitions: int | None = None,
-               keep_lines: bool = False) -> DataFrame:
+               keep_lines: bool = False, collapse_copies: bool = True) -> DataFrame:
     """One bar per ticker and day: the latest loaded version of each valid line.
 
     ``partitions`` fixes the number of hash partitions by ticker (for example
     to match the store's buckets); by default Spark chooses.  The de-duplication
     window is partitioned by ticker and ordered by date and load order, which
     is also the order the indicator windows need, so they add no shuffle or
-    sort of their own.
+    sort of their own.  ``collapse_copies`` first removes exact copies of a
+    line with a hash aggregate; turning it off saves that shuffle for a feed
+    known to carry few copies.
     """
     lines = typed_lines(feed).where("valid")
+    if collapse_copies:
+        lines = lines.distinct()
     if partitions:
         lines = lines.repartition(partitions, "ticker")
     order = Window.partitionBy("ticker").orderBy(F.col("date"), *_version_order())

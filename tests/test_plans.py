@@ -7,16 +7,18 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_history_build_has_one_shuffle_and_one_sort(spark):
+def test_history_build_shuffles_copies_then_tickers(spark):
     plan = _plan(jobs.fresh_histories(tiny_feed(spark)))
-    assert plan.count("Exchange") == 1
+    assert plan.count("Exchange") == 2
     assert plan.count("Sort [") == 1
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
 def test_indicator_windows_share_the_cleaning_sort(spark):
-    plan = _plan(indicators.indicator_table(cleaning.clean_bars(tiny_feed(spark))))
+    plan = _plan(indicators.indicator_table(cleaning.clean_bars(tiny_feed(spark), collapse_copies=False)))
     assert plan.count("Exchange") == 1
+    assert plan.count("Sort [") == 1
     assert plan.count("Window [") == 3
 
 
