@@ -79,6 +79,18 @@ def test_compaction_keeps_merged_reads(spark, scratch):
     assert bar_stream.quarantined_lines(spark, tables).count() == 1
 
 
+def test_automatic_compaction(spark, scratch):
+    tables = bar_stream.BarTables(f"{scratch}/tables")
+    rows = _ramp_lines(60, "history_s000.csv", LOADED)
+    feed_df(spark, rows).repartition(4).write.parquet(f"{scratch}/landing")
+    bar_stream.start_bar_stream(spark, f"{scratch}/landing", tables, with_indicators=True,
+                                max_files_per_trigger=1, compact_every=2).awaitTermination()
+    assert len(SegmentLog(spark, tables.lines).committed()) <= 2
+    everything = feed_df(spark, rows)
+    assert sorted(bar_stream.current_indicators(spark, tables).collect()) == \
+        sorted(indicators.indicator_table(cleaning.clean_bars(everything)).collect())
+
+
 def test_late_bar_rewrites_at_most_101_rows(spark):
     rows = _ramp_lines(300, "history_s000.csv", LOADED)
     base = cleaning.clean_bars(feed_df(spark, rows))
