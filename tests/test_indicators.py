@@ -1,9 +1,10 @@
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from builders import ramp, step, tiny_feed
+from builders import bars_df, ramp, step, tiny_feed
 from candlewick.operators import candles, cleaning, indicators
 
 D = dt.date
@@ -104,8 +105,6 @@ def test_input_order_and_other_tickers_do_not_matter(spark):
 
 
 def test_bounds_hold_on_generated_bars(spark):
-    import random
-
     rnd = random.Random(3)
     rows = []
     for t in range(5):
@@ -115,8 +114,6 @@ def test_bounds_hold_on_generated_bars(spark):
             hi, lo = price * 1.02, price * 0.98
             rows.append((f"T{t}", dt.date(2001, 1, 1) + dt.timedelta(days=i), price, hi, lo,
                          round(price, 2), float(rnd.randint(0, 10_000))))
-    from builders import bars_df
-
     table = indicators.indicator_table(bars_df(spark, rows))
     bad = table.where((F.col("rsi") < 0) | (F.col("rsi") > 100) | (F.col("atr") < 0)
                       | (F.col("daily_percentage") < 0)).count()
