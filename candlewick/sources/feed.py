@@ -49,7 +49,7 @@ def read_feed_csv(spark: SparkSession, path: str | list[str],
     load_time = F.lit(ingested_at).cast("timestamp") if ingested_at else F.current_timestamp()
     return raw.select(
         *cols,
-        F.regexp_extract(F.input_file_name(), r"([^/]*)$", 1).alias("source_file"),
+        F.col("_metadata.file_name").alias("source_file"),
         load_time.alias("ingested_at"))
 
 
