@@ -53,6 +53,16 @@ def cast_bars(feed: DataFrame) -> DataFrame:
             .select("ticker", "date", *PRICE_COLUMNS, "source_file", "line"))
 
 
+def valid_tickers(feed: DataFrame) -> DataFrame:
+    """Tickers with at least one valid line, which are exactly the tickers with clean bars.
+
+    Only the ticker and date text are read, and the ``distinct`` is
+    pre-aggregated on the map side, so this costs far less than the bars.
+    """
+    return (feed.where(has_ticker(F.col("ticker")) & is_iso_date(F.col("date")))
+            .select("ticker").distinct())
+
+
 def quarantine(feed: DataFrame) -> DataFrame:
     """Feed lines that cannot become bars, once per (source_file, line), with the reason.
 
