@@ -63,6 +63,17 @@ def valid_tickers(feed: DataFrame) -> DataFrame:
             .select("ticker").distinct())
 
 
+def valid_days(feed: DataFrame) -> DataFrame:
+    """The (ticker, date) pairs that have a clean bar, from the valid lines alone.
+
+    Every valid line yields the bar of its ticker and day, so these are the
+    keys of the clean bars; counting them per ticker needs no choice between
+    versions, hence no shuffle by ticker, sort or window.
+    """
+    return (feed.where(has_ticker(F.col("ticker")) & is_iso_date(F.col("date")))
+            .select("ticker", F.to_date(F.col("date"), "yyyy-MM-dd").alias("date")).distinct())
+
+
 def quarantine(feed: DataFrame) -> DataFrame:
     """Feed lines that cannot become bars, once per (source_file, line), with the reason.
 

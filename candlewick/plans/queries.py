@@ -87,7 +87,7 @@ def bars_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_tickers(spark: SparkSession, folder: str) -> DataFrame:
-    return (bars(spark, folder).groupBy("ticker")
+    return (cleaning.valid_days(feed(spark, folder)).groupBy("ticker")
             .agg(F.count(F.lit(1)).alias("bars"), F.min("date").alias("first_date"),
                  F.max("date").alias("last_date")))
 
@@ -213,13 +213,13 @@ def history_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_plan(spark: SparkSession, folder: str) -> DataFrame:
-    fresh = (bars(spark, folder).groupBy("ticker")
+    fresh = (cleaning.valid_days(feed(spark, folder)).groupBy("ticker")
              .agg(F.count(F.lit(1)).alias("fresh_days")))
     return plan_refresh(stock_store(spark, folder), fresh)
 
 
 def retired_tickers(spark: SparkSession, folder: str) -> DataFrame:
-    fresh = bars(spark, folder).select("ticker").distinct()
+    fresh = cleaning.valid_tickers(feed(spark, folder))
     return stored_only(stock_store(spark, folder), fresh)
 
 
