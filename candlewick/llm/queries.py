@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from candlewick.llm.lines import drop_repeated_lines
 from candlewick.llm.mixing import mix_sources
+from candlewick.llm.neighbours import nearest_vectors
 from candlewick.llm.packing import pack_documents
 from candlewick.llm.quality import judge_quality
 from candlewick.llm.secrets import Ledger
@@ -79,3 +80,8 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     path = new_work_dir(spark, "token-files")
     write_token_files(_documents(spark, folder), tokenizer_path("word_bpe_49k.json"), path, end_id=1)
     return token_index(spark, path)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return nearest_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), lambda vec_id: vec_id % 20 == 0, count=20)
