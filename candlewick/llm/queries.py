@@ -15,6 +15,7 @@ from candlewick.llm.mixing import mix_sources
 from candlewick.llm.neighbours import nearest_vectors
 from candlewick.llm.packing import pack_documents
 from candlewick.llm.quality import judge_quality
+from candlewick.llm.repeats import drop_repeated_bytes
 from candlewick.llm.secrets import Ledger
 from candlewick.llm.similarity import similar_documents
 from candlewick.llm.token_files import token_index, write_token_files
@@ -85,3 +86,8 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     return nearest_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), lambda vec_id: vec_id % 20 == 0, count=20)
+
+
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur twice."""
+    return drop_repeated_bytes(_documents(spark, folder), length=400).drop("kept")

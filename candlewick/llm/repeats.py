@@ -25,31 +25,45 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.shingles import SLICE_BYTES, SpanHasher, slices, text_bytes
+from candlewick.llm.shingles import SpanHasher, text_bytes
 from candlewick.llm.tables import written
 
 # An anchor is where the hash of this many bytes is smallest among all in a string.
 GRAM = 100
+# Positions that fit into the low bits of a hash; longer texts are taken in parts.
+PLACES = 1 << 22
+# Suffixes that a task sorts at once, and that one range of the merge holds on average.
+RUN_SUFFIXES = 40_000
 
 
-def anchors(grams: np.ndarray, length: int) -> np.ndarray:
-    """Positions whose gram hash is the smallest in some string of ``length`` bytes (ties: the first)."""
+def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The anchor of every string of ``length`` bytes: where the hash of ``GRAM`` bytes is smallest.
+
+    Returns for each anchor its position, the hash, and the first and last start of
+    the strings that it stands for.  Of equal hashes the first counts, so the choice
+    depends on the string alone.
+    """
     width = length - GRAM + 1
-    if len(grams) < width:
-        return np.zeros(0, np.int64)
-    # Smallest value and its first place in each window, by combining blocks from both sides.
-    blocks = -(-len(grams) // width)
-    padded = np.full(blocks * width, np.iinfo(np.uint64).max, np.uint64)
-    padded[:len(grams)] = grams
-    table = padded.reshape(blocks, width)
-    right = np.minimum.accumulate(table, axis=1).ravel()
-    left = np.minimum.accumulate(table[:, ::-1], axis=1)[:, ::-1].ravel()
-    count = len(grams) - width + 1
-    low = np.minimum(left[:count], right[width - 1:width - 1 + count])
-    new = np.flatnonzero(np.r_[True, low[1:] != low[:-1]])
-    # A smallest hash can recur within a window; every place that holds it is an anchor.
-    hits = np.flatnonzero(np.isin(grams, low[new]))
-    return hits
+    parts = []
+    for begin in range(0, len(data) - length + 1, PLACES // 2):
+        # The low bits of a hash make room for its place, so the smallest value tells both.
+        grams = SpanHasher(data[begin:begin + PLACES // 2 + length - 1]).windows(GRAM)
+        keys = (grams & np.uint64(-PLACES % (1 << 64))) | np.arange(len(grams), dtype=np.uint64)
+        blocks = -(-len(keys) // width)
+        table = np.full(blocks * width, np.iinfo(np.uint64).max, np.uint64)
+        table[:len(keys)] = keys
+        table = table.reshape(blocks, width)
+        upto = np.minimum.accumulate(table, axis=1).ravel()
+        onward = np.minimum.accumulate(table[:, ::-1], axis=1)[:, ::-1].ravel()
+        count = len(keys) - width + 1
+        low = np.minimum(onward[:count], upto[width - 1:width - 1 + count])
+        first = np.flatnonzero(np.r_[True, low[1:] != low[:-1]])
+        place = (low[first] & np.uint64(PLACES - 1)).astype(np.int64)
+        last = np.r_[first[1:], count] - 1
+        parts.append((place + begin, grams[place], first + begin, last + begin))
+    if not parts:
+        return (np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
+    return tuple(np.concatenate(x) for x in zip(*parts))
 
 
 def common_prefix(a: bytes, b: bytes, known: int = 0) -> int:
@@ -160,7 +174,146 @@ def repeated_spans(order: list[tuple[int, bytes]], length: int) -> Iterator[tupl
                 if back + ahead >= length:
                     yield entry[1], back, ahead
                     yield other[1], back, ahead
-        # Both groups are sorted, which the built-in sort uses.
-        members[a] = sorted(members[a] + members[b])
+        for entry in members[b]:
+            bisect.insort(members[a], entry)
         members[b] = []
         group[b] = a
+
+
+def _anchor_table(docs: DataFrame, length: int) -> DataFrame:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_bytes(batch.column(1))
+            ids, found = batch.column(0).to_numpy(), []
+            rows = np.flatnonzero(np.diff(offsets) >= length)
+            for row in rows.tolist():
+                found.append(anchors(data[offsets[row]:offsets[row + 1]], length))
+            if found:
+                place, gram, first, last = (np.concatenate(x) for x in zip(*found))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(ids[rows], [len(x[0]) for x in found])), pa.array(gram.view(np.int64)),
+                     pa.array(place), pa.array(first), pa.array(last)], ["doc_id", "gram", "place", "first", "last"])
+
+    return docs.mapInArrow(find, "doc_id long, gram long, place long, first long, last long")
+
+
+def _sorted_runs(docs: DataFrame, length: int, ranges: int) -> DataFrame:
+    """Front-coded runs of the suffixes at the anchors of each document, by range of gram hashes."""
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[bytes, bytes]] = []
+
+        def runs() -> pa.RecordBatch:
+            held.sort()
+            parts: dict[int, list] = {}
+            for suffix in held:
+                parts.setdefault(int.from_bytes(suffix[0][:8], "big") * ranges >> 64, []).append(suffix)
+            held.clear()
+            return pa.RecordBatch.from_arrays(
+                [pa.array(list(parts), pa.int64()), pa.array([front_code(x) for x in parts.values()], pa.binary())],
+                ["range", "run"])
+
+        for batch in batches:
+            for doc, text, spots in zip(*(batch.column(k) for k in range(3))):
+                text = text.as_py().encode()
+                for spot in spots.as_py():
+                    place = spot["place"]
+                    # Led by the hash of its first bytes, so that ranges are even and equal beginnings meet.
+                    suffix = struct.pack(">q", spot["gram"]) + text[place:spot["last"] + length]
+                    held.append((suffix, struct.pack("<qq", doc.as_py(), place) + text[spot["first"]:place][::-1]))
+                    if len(held) == RUN_SUFFIXES:
+                        yield runs()
+        yield runs()
+
+    return docs.select("doc_id", "text", "spots").mapInArrow(sort, "range long, run binary")
+
+
+def _merged_spans(runs: DataFrame, length: int) -> DataFrame:
+    """Merge the runs of each range and find the repeated bytes around every anchor."""
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, current = [], None
+        for batch in batches:
+            for key, run in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if key != current and held:
+                    yield from spans(held)
+                    held = []
+                current = key
+                held.append(run.as_py())
+        if held:
+            yield from spans(held)
+
+    def spans(held: list[bytes]) -> Iterator[pa.RecordBatch]:
+        order: list[tuple[int, bytes]] = []
+        owners: list[tuple[int, int]] = []
+        found: dict[tuple[int, int], list[int]] = {}
+
+        def close() -> None:
+            for k, back, ahead in repeated_spans(order, length) if len(order) > 1 else ():
+                # All spans of an anchor contain it, so the outermost ends cover them.
+                most = found.setdefault(owners[k], [0, 0])
+                most[0], most[1] = max(most[0], back), max(most[1], ahead)
+            order.clear()
+            owners.clear()
+
+        for shared, _, payload in merge_runs(held):
+            if shared < 8:
+                close()
+            order.append((shared - 8, payload[16:]))
+            owners.append(struct.unpack_from("<qq", payload))
+        close()
+        rows = [(doc, place - back, place + ahead) for (doc, place), (back, ahead) in found.items()]
+        columns = list(zip(*rows)) or [()] * 3
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "end"])
+
+    rows = runs.repartition("range").sortWithinPartitions("range")
+    return rows.mapInArrow(merge, "doc_id long, start long, end long")
+
+
+def drop_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
+    """Remove every byte that lies in a string of ``length`` bytes found at another place too.
+
+    ``docs`` has ``doc_id`` (a unique integer) and ``text``, taken as UTF-8 bytes
+    (null: empty); other columns are ignored.  Strings never cross documents; they
+    may overlap and lie in the same document, and are judged on the input.
+
+    Returns per document ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``
+    (removed runs), ``kept`` (the remaining bytes, end to end) and ``kept_sha256``.
+    Rows without a ``doc_id`` are left out.
+    """
+    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")
+    # A document with an exact copy is removed whole; one of the copies stands for all in the sort.
+    named = written(docs.select("doc_id", F.sha2("text", 256).alias("sha")), "digests")
+    same = named.groupBy("sha").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    named = written(named.join(same, "sha").select("doc_id", "first_id", (F.col("copies") > 1).alias("copied")), "copies")
+
+    spots = written(_anchor_table(docs, length), "anchors")
+    spots = spots.join(named.where("doc_id = first_id").select("doc_id"), "doc_id", "left_semi")
+    often = spots.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    spots = written(spots.join(often, "gram", "left_semi").groupBy("doc_id").agg(
+        F.collect_list(F.struct("place", "gram", "first", "last")).alias("spots")), "repeated-anchors")
+    count = spots.agg(F.sum(F.size("spots"))).first()[0] or 0
+    runs = _sorted_runs(docs.join(spots, "doc_id"), length, max(16, count // RUN_SUFFIXES))
+    spans = written(_merged_spans(runs, length), "spans")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc, text, copied, found in zip(*(batch.column(k) for k in range(4))):
+                text = text.as_py().encode()
+                found = [(0, len(text))] if copied.as_py() and len(text) >= length else found.as_py() or []
+                kept, upto, removed = [], -1, 0
+                for start, end in (x if isinstance(x, tuple) else (x["start"], x["end"]) for x in found):
+                    if start > upto:
+                        kept.append(text[max(upto, 0):start])
+                        removed += 1
+                    upto = max(upto, end)
+                kept = b"".join([*kept, text[max(upto, 0):]])
+                rows.append((doc.as_py(), len(text), len(text) - len(kept), removed, kept, hashlib.sha256(kept).hexdigest()))
+            columns = list(zip(*rows)) or [()] * 6
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 4 + [pa.binary(), pa.string()])],
+                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"])
+
+    found = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("found"))
+    found = named.join(found, "doc_id", "left").select("doc_id", "copied", "found")
+    return docs.join(found, "doc_id").select("doc_id", "text", "copied", "found").mapInArrow(
+        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
