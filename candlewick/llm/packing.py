@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.tokens import TextEncoder
+from candlewick.llm.tokens import text_encoder
 
 # Remainders that are spread together.
 GROUP = 1024
@@ -108,7 +108,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id
     as they occur; an empty table gives no rows.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer, keep_space=True)
+        encoder = text_encoder(tokenizer, keep_space=True)
         sequence = TaskContext.get().partitionId() << 40
         held: list[tuple] = []
 

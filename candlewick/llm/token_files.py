@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.llm.tables import written
-from candlewick.llm.tokens import TextEncoder
+from candlewick.llm.tokens import text_encoder
 
 # Documents that are encoded in one go.
 DOCS_AT_ONCE = 2000
@@ -32,7 +32,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
     tokenizer file for which white space has no tokens.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer, keep_space=False)
+        encoder = text_encoder(tokenizer, keep_space=False)
         for batch in batches:
             for first in range(0, len(batch), DOCS_AT_ONCE):
                 part = batch.slice(first, DOCS_AT_ONCE)

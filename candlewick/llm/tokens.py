@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 from array import array
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,8 @@ import pyarrow.compute as pc
 
 # A space after another blank belongs to a run of blanks; such rare texts are encoded whole.
 _BLANK_RUN = r"[\s\p{Z}\x{85}\x{0b}\x{1c}-\x{1f}] "
-# Pieces remembered between batches, in each of two generations: about 60 MB.
-CACHED_PIECES = 300_000
+# Pieces remembered between batches, in each of two generations: about 120 MB.
+CACHED_PIECES = 600_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -97,3 +98,9 @@ class TextEncoder:
         for k, ids in zip(missing, self._ids([pieces[k] for k in missing])):
             found[k] = self.recent[pieces[k]] = ids
         return found
+
+
+@cache
+def text_encoder(tokenizer: str, keep_space: bool) -> TextEncoder:
+    """The encoder of this process, which keeps what it has learnt from one task to the next."""
+    return TextEncoder(tokenizer, keep_space)
