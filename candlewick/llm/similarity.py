@@ -12,8 +12,8 @@ threshold.  The join is exact:
    bitmaps: the bits in which they differ bound the overlap from above.
 4. Pairs that pass the bound are checked on their sorted shingle arrays.
 
-Large groups of near copies would make many pairs.  So each round first compares
-documents with a few hubs of their tiles and merges what links; a tile whose
+Large groups of near copies would make many pairs.  So the first rounds compare
+each document with one hub of a tile and merge what links; a tile whose
 documents are all connected needs no further comparison.  The last round
 compares every remaining pair.
 """
@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.llm.components import connected_components
@@ -38,7 +38,7 @@ COMMON_BITS = 22
 # A shingle counts as common when one in this many documents of a partition has it.
 COMMON_SHARE = 500
 # Rounds that compare with hubs before all remaining pairs are compared.
-HUB_ROUNDS = 4
+HUB_ROUNDS = 2
 
 
 def _common_shingles(docs: DataFrame, width: int) -> np.ndarray:
@@ -165,16 +165,31 @@ def _candidates(tiles: DataFrame, percent: int, seed: int | None) -> DataFrame:
     return rows.mapInArrow(compare, "a long, b long").distinct()
 
 
-def _sets(docs: DataFrame, width: int) -> DataFrame:
+def _sets(docs: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
+    """Shingle arrays of the documents in ``pairs``, and perhaps of a few others.
+
+    A table of fixed size marks the hashes of their ids, so that the texts of all
+    other documents are dropped where they are read.
+    """
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    slots = ids.select(F.pmod(F.xxhash64("id"), F.lit(1 << COMMON_BITS)).cast("int").alias("slot")).distinct().toArrow()
+    marked = np.zeros(1 << COMMON_BITS, bool)
+    marked[slots.column("slot").to_numpy()] = True
+    packed = np.packbits(marked)
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.unpackbits(packed).astype(bool)
         for batch in batches:
+            batch = batch.filter(pa.array(wanted[batch.column("slot").to_numpy()]))
             found = [x.view(np.int64) for x in shingle_sets(batch.column("text"), width)]
             ends = np.cumsum([0] + [len(x) for x in found], dtype=np.int32)
             flat = np.concatenate(found) if found else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], ["id", "shingles"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("id"), "text").mapInArrow(sets, "id long, shingles array<long>")
+    rows = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    rows = rows.withColumn("slot", F.pmod(F.xxhash64("id"), F.lit(1 << COMMON_BITS)).cast("int"))
+    return written(rows.mapInArrow(sets, "id long, shingles array<long>"), "sets")
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -200,21 +215,22 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     rows = signed.join(chosen, "doc_id", "left_semi").select(
         F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.explode("lead").alias("token"))
     shared = rows.groupBy("token").agg(F.count("*").alias("c")).where("c > 1").select("token")
-    rows = written(rows.join(shared, "token", "left_semi"), "tiles")
-
-    members = rows.select("id").distinct()
-    sets = written(_sets(docs.join(members.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi"), width), "sets")
+    place = F.row_number().over(Window.partitionBy("id").orderBy("token"))
+    rows = written(rows.join(shared, "token", "left_semi").withColumn("place", place), "tiles")
     bits = signed.select(F.col("doc_id").alias("id"), "bits")
 
     links = None
     labels = None
     for seed in [*range(HUB_ROUNDS), None]:
-        tiles = rows.withColumn("label", F.col("id"))
+        # A round with hubs uses one shingle of each document; similar sets mostly share it.
+        here = rows if seed is None else rows.where(F.col("place") == seed + 1)
+        tiles = here.withColumn("label", F.col("id"))
         if labels is not None:
-            tiles = rows.join(labels, "id", "left").withColumn("label", F.coalesce("component", "id"))
+            tiles = here.join(labels, "id", "left").withColumn("label", F.coalesce("component", "id"))
         mixed_tiles = tiles.groupBy("token").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y")
         tiles = tiles.join(mixed_tiles.select("token"), "token", "left_semi").join(bits, "id")
-        pairs = _candidates(tiles, percent, seed)
+        pairs = written(_candidates(tiles, percent, seed), "pairs")
+        sets = _sets(docs, pairs, width)
         a = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left_set"))
         b = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right_set"))
         common = F.size(F.array_intersect("left_set", "right_set"))
