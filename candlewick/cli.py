@@ -65,5 +65,5 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> ob
         return args.out
     panels = dashboard(ticker_year_days(HistoryStore(spark, args.store).lookup(args.ticker),
                                         args.ticker, args.year)).orderBy("pos", "panel", "metric")
-    panels.show(33, truncate=False)
+    panels.show(panels.count(), truncate=False)
     return panels

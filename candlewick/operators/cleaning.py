@@ -91,7 +91,7 @@ def _version_order() -> list:
 
 
 def clean_bars(feed: DataFrame, partitions: int | None = None,
-               keep_lines: bool = False, collapse_copies: bool = True) -> DataFrame:
+               collapse_copies: bool = True) -> DataFrame:
     """One bar per ticker and day: the latest loaded version of each valid line.
 
     ``partitions`` fixes the number of hash partitions by ticker (for example
@@ -104,15 +104,15 @@ def clean_bars(feed: DataFrame, partitions: int | None = None,
     """
     lines = typed_lines(feed).where("valid")
     if collapse_copies:
-        lines = lines.distinct()
+        # Prices and volume are no keys here, so a query that needs one of them reads only that one.
+        lines = lines.dropDuplicates(["source_file", "line", "ticker", "date", "ingested_at"])
     if partitions:
         lines = lines.repartition(partitions, "ticker")
     order = Window.partitionBy("ticker").orderBy(F.col("date"), *_version_order())
     first_of_day = F.lag("date").over(order)
     kept = lines.withColumn("_prev_day", first_of_day).where(
         F.col("_prev_day").isNull() | (F.col("_prev_day") != F.col("date")))
-    extra = ["source_file", "line", "ingested_at"] if keep_lines else []
-    return kept.select("ticker", "date", *PRICE_COLUMNS, *extra)
+    return kept.select("ticker", "date", *PRICE_COLUMNS)
 
 
 def bar_versions(feed: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ suspect, so the list is worth checking before the store is refreshed.
 ``rsi_signals`` is the classic strength-index screen on each ticker's latest
 day: at or above 70 is overbought, at or below 30 oversold.  With this
 project's 15-row plain-mean index the first days of a listing read 0 and are
-left out (a ticker needs 15 bars before its index is a full-frame value).
+left out (a ticker needs 15 bars before its index is a full-frame value).  So
+is a ticker whose close did not move in the frame: its index is 0 by definition.
 """
 
 from __future__ import annotations
@@ -41,10 +42,13 @@ def rsi_signals(indicators: DataFrame, overbought: float = OVERBOUGHT,
                 oversold: float = OVERSOLD) -> DataFrame:
     """Tickers whose latest full-frame strength index is overbought or oversold."""
     w = by_ticker()
+    change = F.abs(F.col("close") - F.lag("close").over(w))
     latest = (indicators
+              .withColumn("_change", change)
+              .withColumn("_moved", F.max("_change").over(w.rowsBetween(-RSI_SPAN, 0)) > 0)
               .withColumn("_row", F.row_number().over(w))
               .withColumn("_next_day", F.lead("date").over(w))
-              .where(F.col("_next_day").isNull() & (F.col("_row") > RSI_SPAN)))
+              .where(F.col("_next_day").isNull() & (F.col("_row") > RSI_SPAN) & F.col("_moved")))
     signal = (F.when(F.col("rsi") >= overbought, F.lit("overbought"))
               .when(F.col("rsi") <= oversold, F.lit("oversold")))
     return (latest.select("ticker", "date", "close", "rsi", signal.alias("signal"))

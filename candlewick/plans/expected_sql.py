@@ -364,8 +364,10 @@ WHERE len(issues) > 0
 RSI_SIGNALS_SQL = f"""
 SELECT ticker, date, close, rsi,
        CASE WHEN rsi >= 70 THEN 'overbought' WHEN rsi <= 30 THEN 'oversold' END AS signal
-FROM (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date) AS n,
-             row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS back
-      FROM ({INDICATOR_TABLE_SQL}))
-WHERE back = 1 AND n > 14 AND (rsi >= 70 OR rsi <= 30)
+FROM (SELECT *, max(abs(change)) OVER (PARTITION BY ticker ORDER BY date ROWS 14 PRECEDING) AS moved
+      FROM (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date) AS n,
+                   row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS back,
+                   close - lag(close) OVER (PARTITION BY ticker ORDER BY date) AS change
+            FROM ({INDICATOR_TABLE_SQL})))
+WHERE back = 1 AND n > 14 AND moved > 0 AND (rsi >= 70 OR rsi <= 30)
 """

@@ -11,9 +11,6 @@ FEED_SCHEMA = T.StructType(
     + [T.StructField("source_file", T.StringType()),
        T.StructField("ingested_at", T.TimestampType())])
 
-# Header names of the vendor CSV, matched case-insensitively to FEED_TEXT_COLUMNS.
-CSV_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in FEED_TEXT_COLUMNS])
-
 PRICE_COLUMNS = ["open", "high", "low", "close", "volume"]
 
 BARS_SCHEMA = T.StructType(

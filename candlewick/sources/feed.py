@@ -9,6 +9,7 @@ loaded feed table adds ``source_file`` and ``ingested_at`` per file.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from candlewick.schema import FEED_SCHEMA, FEED_TEXT_COLUMNS
 CSV_HEADER_NAMES = {"": "_c0", "_c0": "_c0", "ticker": "ticker", "date": "date",
                     "open": "open", "high": "high", "low": "low", "close": "close",
                     "volume": "volume"}
+# A line that names both the ticker and the date column, which no bar does.
+HEADER_LINE = r'^(?=(.*,)?\s*"?ticker"?\s*(,|$))(?=(.*,)?\s*"?date"?\s*(,|$))'
 
 
 def read_feed_csv(spark: SparkSession, path: str | list[str],
@@ -26,13 +29,20 @@ def read_feed_csv(spark: SparkSession, path: str | list[str],
     """Read vendor CSV files as text, binding columns by header name.
 
     Columns are matched to the header by name, whatever their order, and
-    columns the library does not know are ignored.  Files read in one call
-    must share one header layout (Spark takes the header of the first file);
-    files of another layout are read in their own call and combined with
-    ``unionByName``.  ``source_file`` is the
+    columns the library does not know are ignored.  Files with different headers
+    can be mixed: Spark takes one header for all files of a read, so each layout
+    is read on its own.  ``source_file`` is the
     base name of the file each line came from; ``ingested_at`` is the given
     load time (or the read time when none is given).
     """
+    header = F.lower("value").rlike(HEADER_LINE)
+    layouts = (spark.read.text(path).where(header).select("value", F.col("_metadata.file_path").alias("file"))
+               .groupBy("value").agg(F.collect_set("file").alias("files")).orderBy("value").collect())
+    parts = [_read_layout(spark, row.files, ingested_at) for row in layouts] or [_read_layout(spark, path, ingested_at)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _read_layout(spark: SparkSession, path: str | list[str], ingested_at: str | None) -> DataFrame:
     raw = (spark.read
            .option("header", "true")
            .option("inferSchema", "false")

@@ -30,3 +30,11 @@ def test_ticker_filter_reaches_the_scan(spark, scratch):
     bars = cleaning.clean_bars(read_feed_table(spark, f"{scratch}/feed"))
     plan = _plan(indicators.indicator_table(bars).where(F.col("ticker") == "AAA"))
     assert "EqualTo(ticker,AAA)" in plan
+
+
+def test_strength_index_reads_only_the_close(spark, scratch):
+    tiny_feed(spark).write.parquet(f"{scratch}/narrow")
+    rows = indicators.with_rsi(cleaning.clean_bars(read_feed_table(spark, f"{scratch}/narrow"))).select("ticker", "date", "rsi")
+    scan = next(x for x in _plan(rows).splitlines() if "ReadSchema" in x)
+    read = scan[scan.index("ReadSchema"):]
+    assert "close" in read and not any(c in read for c in ("open", "high", "low:", "volume"))
