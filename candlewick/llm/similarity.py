@@ -12,10 +12,10 @@ threshold.  The join is exact:
    bitmaps: the bits in which they differ bound the overlap from above.
 4. Pairs that pass the bound are checked on their sorted shingle arrays.
 
-Large groups of near copies would make many pairs.  So the first rounds compare
-each document with one hub of a tile and merge what links; a tile whose
-documents are all connected needs no further comparison.  The last round
-compares every remaining pair.
+Large groups of near copies would make many pairs.  So the first rounds emit only
+a spanning tree of what looks linked in a tile and merge what proves to be; a tile
+whose documents are all connected needs no further comparison.  The last round
+compares every remaining pair.  Large tiles are split into blocks for several tasks.
 """
 
 from __future__ import annotations
@@ -37,8 +37,12 @@ BITMAP_BITS = 2048
 COMMON_BITS = 22
 # A shingle counts as common when one in this many documents of a partition has it.
 COMMON_SHARE = 500
-# Rounds that compare with hubs before all remaining pairs are compared.
-HUB_ROUNDS = 2
+# Hashes of document ids that mark whose text is read again.
+SLOTS = 1 << 20
+# Rows of a tile that one block holds on average.
+BLOCK_ROWS = 4096
+# In smaller tiles, trees save nothing over pairs.
+TREE_ROWS = 8
 
 
 def _common_shingles(docs: DataFrame, width: int) -> np.ndarray:
@@ -107,19 +111,80 @@ def _signatures(docs: DataFrame, width: int, percent: int, common: np.ndarray) -
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, schema)
 
 
-def _candidates(tiles: DataFrame, percent: int, seed: int | None) -> DataFrame:
-    """Pairs of a tile whose bitmaps allow a link and that are not yet connected.
+def _blocks(tiles: DataFrame, trees: bool) -> DataFrame:
+    """Tiles with documents that are not yet connected, in blocks of bounded size.
 
-    ``seed``: compare each document only with a hub of its tile, chosen by this
-    seed; None: compare all.
+    A large tile is dealt into parts.  For trees each part is a block; otherwise
+    each two parts meet in one, so that every pair of the tile does.
+    """
+    mixed_tiles = (tiles.groupBy("token").agg(F.min("label").alias("x"), F.max("label").alias("y"),
+                                              F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("parts"))
+                   .where("x < y").select("token", "parts"))
+    rows = tiles.join(mixed_tiles, "token").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    other = F.col("part") if trees else F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    rows = rows.select("*", other.alias("other"))
+    return rows.select(F.xxhash64("token", F.least("part", "other"), F.greatest("part", "other")).alias("block"),
+                       "id", "label", "part", (F.col("part") != F.col("other")).alias("crossed"))
+
+
+def _overlap_allows(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, percent: int,
+                    seen: np.ndarray | float = 1.0) -> np.ndarray:
+    """Whether two sets can be similar enough, by the bits in which their bitmaps differ.
+
+    ``seen`` is the share of differing shingles taken to show in the bitmaps; with
+    1 the test never refuses a link.
+    """
+    differ = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64) / seen
+    total = n_a + n_b
+    overlap = (total - differ) // 2
+    return 100 * overlap >= percent * (total - overlap)
+
+
+def _spanning_tree(bits: np.ndarray, sizes: np.ndarray, labels: np.ndarray, percent: int) -> tuple[list[int], list[int]]:
+    """Edges that connect the rows whose bitmaps look similar enough, one for each label that is reached.
+
+    The caller's test of the pair follows, so a wrong guess costs time, not links.
+    """
+    groups = np.unique(labels, return_inverse=True)[1]
+    order = np.argsort(groups, kind="stable")
+    bounds = np.searchsorted(groups[order], np.arange(groups.max() + 2))
+    waiting = np.ones(len(bits), bool)
+    # Bits that common shingles set hide a part of the differences; full bitmaps say nothing.
+    seen = np.where(sizes < BITMAP_BITS, np.exp(-sizes / BITMAP_BITS), 1.0)
+    starts, ends = [], []
+    for first in range(len(bits)):
+        if not waiting[first]:
+            continue
+        front = order[bounds[groups[first]]:bounds[groups[first] + 1]].tolist()
+        waiting[front] = False
+        while front:
+            row = front.pop()
+            rest = np.flatnonzero(waiting)
+            if not len(rest):
+                return starts, ends
+            near = rest[_overlap_allows(bits[rest], bits[row], sizes[rest], sizes[row], percent, seen[row])]
+            reached, chosen = np.unique(groups[near], return_index=True)
+            for group, end in zip(reached.tolist(), near[chosen].tolist()):
+                starts.append(row)
+                ends.append(end)
+                members = order[bounds[group]:bounds[group + 1]]
+                waiting[members] = False
+                front.extend(members.tolist())
+    return starts, ends
+
+
+def _candidates(blocks: DataFrame, percent: int, trees: bool) -> DataFrame:
+    """Pairs of a block whose bitmaps allow a link and that are not yet connected.
+
+    ``trees``: of large blocks, only a spanning tree of the likely links.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in batches:
             rows = pa.Table.from_batches([batch])
             rows = rows if rest is None else pa.concat_tables([rest, rows])
-            tokens = rows.column("token").to_numpy()
-            done = int(np.searchsorted(tokens, tokens[-1])) if len(tokens) else 0
+            keys = rows.column("block").to_numpy()
+            done = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
             yield from matches(rows.slice(0, done))
             rest = rows.slice(done)
         if rest is not None:
@@ -129,66 +194,62 @@ def _candidates(tiles: DataFrame, percent: int, seed: int | None) -> DataFrame:
         if rows.num_rows < 2:
             return
         rows = rows.combine_chunks()
-        tokens, ids, sizes, labels = (rows.column(c).to_numpy() for c in ("token", "id", "n", "label"))
+        keys, ids, sizes, labels, parts = (rows.column(c).to_numpy() for c in ("block", "id", "n", "label", "part"))
+        crossed = rows.column("crossed").to_numpy()
         bits = np.frombuffer(b"".join(rows.column("bits").to_pylist()), np.uint64).reshape(len(ids), -1)
 
         def passing(x: np.ndarray, y: np.ndarray) -> Iterator[pa.RecordBatch]:
             small, large = np.minimum(sizes[x], sizes[y]), np.maximum(sizes[x], sizes[y])
-            keep = (labels[x] != labels[y]) & (100 * small >= percent * large)
+            keep = (labels[x] != labels[y]) & (100 * small >= percent * large) & (~crossed[x] | (parts[x] != parts[y]))
             x, y = x[keep], y[keep]
             for k in range(0, len(x), 1 << 16):
                 a, b = x[k:k + (1 << 16)], y[k:k + (1 << 16)]
-                differ = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1, dtype=np.int64)
-                total = sizes[a] + sizes[b]
-                overlap = (total - differ) // 2
-                good = 100 * overlap >= percent * (total - overlap)
+                good = _overlap_allows(bits[a], bits[b], sizes[a], sizes[b], percent)
                 low, high = np.minimum(ids[a], ids[b])[good], np.maximum(ids[a], ids[b])[good]
                 yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], ["a", "b"])
 
-        first = np.searchsorted(tokens, tokens)
-        if seed is not None:
-            # The hub is the row with the smallest seeded hash; ties cannot occur within a tile.
-            order = np.lexsort((mixed(ids.astype(np.uint64) + np.uint64(seed << 40)), tokens))
-            yield from passing(np.arange(len(ids)), order[first])
-            return
-        # Rows of a tile are sorted by size: compare each with the next, the one after, and so on.
-        active, step = np.arange(len(ids)), 1
+        active = np.arange(len(ids))
+        if trees:
+            first, last = np.searchsorted(keys, keys), np.searchsorted(keys, keys, "right")
+            large = last - first > TREE_ROWS
+            for k in np.unique(first[large]).tolist():
+                block = slice(k, int(last[k]))
+                x, y = _spanning_tree(bits[block], sizes[block], labels[block], percent)
+                yield from passing(np.array(x, np.int64) + k, np.array(y, np.int64) + k)
+            active = active[~large]
+        # Rows of a block are sorted by size: compare each with the next, the one after, and so on.
+        step = 1
         while len(active):
             active = active[active + step < len(ids)]
             other = active + step
-            near = (tokens[active] == tokens[other]) & (100 * sizes[active] >= percent * sizes[other])
+            near = (keys[active] == keys[other]) & (100 * sizes[active] >= percent * sizes[other])
             active = active[near]
             yield from passing(active, active + step)
             step += 1
 
-    rows = tiles.select("token", "id", "n", "label", "bits").repartition("token").sortWithinPartitions("token", "n")
+    rows = blocks.repartition("block").sortWithinPartitions("block", "n")
     return rows.mapInArrow(compare, "a long, b long").distinct()
 
 
 def _sets(docs: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
     """Shingle arrays of the documents in ``pairs``, and perhaps of a few others.
 
-    A table of fixed size marks the hashes of their ids, so that the texts of all
-    other documents are dropped where they are read.
+    A table of at most ``SLOTS`` hashes of their ids is broadcast, so that most texts
+    of other documents are dropped where they are read.
     """
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-    slots = ids.select(F.pmod(F.xxhash64("id"), F.lit(1 << COMMON_BITS)).cast("int").alias("slot")).distinct().toArrow()
-    marked = np.zeros(1 << COMMON_BITS, bool)
-    marked[slots.column("slot").to_numpy()] = True
-    packed = np.packbits(marked)
+    slot = F.pmod(F.xxhash64("id"), F.lit(SLOTS)).cast("int").alias("slot")
+    slots = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(slot).distinct()
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = np.unpackbits(packed).astype(bool)
         for batch in batches:
-            batch = batch.filter(pa.array(wanted[batch.column("slot").to_numpy()]))
             found = [x.view(np.int64) for x in shingle_sets(batch.column("text"), width)]
             ends = np.cumsum([0] + [len(x) for x in found], dtype=np.int32)
             flat = np.concatenate(found) if found else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], ["id", "shingles"])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    rows = rows.withColumn("slot", F.pmod(F.xxhash64("id"), F.lit(1 << COMMON_BITS)).cast("int"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("id"), "text").select("*", slot)
+    rows = rows.join(F.broadcast(slots), "slot", "left_semi").select("id", "text")
     return written(rows.mapInArrow(sets, "id long, shingles array<long>"), "sets")
 
 
@@ -213,23 +274,23 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
     chosen = named.where("doc_id = class_id").select("doc_id")
     rows = signed.join(chosen, "doc_id", "left_semi").select(
-        F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.explode("lead").alias("token"))
+        F.col("doc_id").alias("id"), F.explode("lead").alias("token"))
     shared = rows.groupBy("token").agg(F.count("*").alias("c")).where("c > 1").select("token")
     place = F.row_number().over(Window.partitionBy("id").orderBy("token"))
     rows = written(rows.join(shared, "token", "left_semi").withColumn("place", place), "tiles")
-    bits = signed.select(F.col("doc_id").alias("id"), "bits")
+    sizes_and_bits = signed.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "bits")
 
     links = None
     labels = None
-    for seed in [*range(HUB_ROUNDS), None]:
-        # A round with hubs uses one shingle of each document; similar sets mostly share it.
-        here = rows if seed is None else rows.where(F.col("place") == seed + 1)
+    # First trees in the tiles of one shingle of each document, then trees in all tiles, then all pairs.
+    for here, trees in ((rows.where("place = 1"), True), (rows, True), (rows, False)):
         tiles = here.withColumn("label", F.col("id"))
         if labels is not None:
             tiles = here.join(labels, "id", "left").withColumn("label", F.coalesce("component", "id"))
-        mixed_tiles = tiles.groupBy("token").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y")
-        tiles = tiles.join(mixed_tiles.select("token"), "token", "left_semi").join(bits, "id")
-        pairs = written(_candidates(tiles, percent, seed), "pairs")
+        blocks = _blocks(tiles.select("token", "id", "label"), trees)
+        pairs = written(_candidates(blocks.join(sizes_and_bits, "id"), percent, trees), "pairs")
+        if pairs.isEmpty():
+            continue
         sets = _sets(docs, pairs, width)
         a = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left_set"))
         b = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right_set"))
@@ -239,8 +300,6 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
                  .select("a", "b"))
         found = written(found, "links")
         if found.isEmpty():
-            if seed is None:
-                break
             continue
         links = found if links is None else links.unionByName(found)
         labels = written(connected_components(links), "labels")
