@@ -140,7 +140,7 @@ def with_vpt(df: DataFrame) -> DataFrame:
                          .otherwise(F.col("vpt_term") + prev_term))
 
 
-def indicator_table(bars: DataFrame) -> DataFrame:
+def indicator_table(bars: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """All seven indicators with the day's prices, for every ticker and day.
 
     ``bars`` holds one row per ticker and day (``ticker``, ``date``, ``open``,
@@ -148,7 +148,8 @@ def indicator_table(bars: DataFrame) -> DataFrame:
     whole history.  The steps are grouped so that the plan has two window
     operators: the first computes the previous close and the moving averages
     of close, the second the 15-row means and the previous VPT term, from
-    per-day inputs computed in one projection between them.
+    per-day inputs computed in one projection between them.  Columns named in
+    ``keep`` are passed through.
     """
     ordered = by_ticker()
     df = bars.withColumns({"prev_close": F.lag("close").over(ordered),
@@ -174,7 +175,7 @@ def indicator_table(bars: DataFrame) -> DataFrame:
         "vpt": F.when(F.col("_prev_term").isNull(), F.col("vpt_term"))
                 .otherwise(F.col("vpt_term") + F.col("_prev_term")),
     })
-    return df.select(*INDICATORS_SCHEMA.fieldNames())
+    return df.select(*INDICATORS_SCHEMA.fieldNames(), *keep)
 
 
 def latest_indicators(indicators: DataFrame) -> DataFrame:

@@ -10,11 +10,14 @@ day: at or above 70 is overbought, at or below 30 oversold.  With this
 project's 15-row plain-mean index the first days of a listing read 0 and are
 left out (a ticker needs 15 bars before its index is a full-frame value).  So
 is a ticker whose close did not move in the frame: its index is 0 by definition.
+
+``crossover_trades`` tests a rule on the two shorter averages of the price chart:
+buy after the short one has risen above the middle one, sell after it has fallen below.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.operators.indicators import RSI_SPAN, by_ticker
@@ -53,3 +56,23 @@ def rsi_signals(indicators: DataFrame, overbought: float = OVERBOUGHT,
               .when(F.col("rsi") <= oversold, F.lit("oversold")))
     return (latest.select("ticker", "date", "close", "rsi", signal.alias("signal"))
             .where(F.col("signal").isNotNull()))
+
+
+def crossover_trades(indicators: DataFrame) -> DataFrame:
+    """One row per purchase: its day and open, those of the sale if there was one, and the return.
+
+    Averages closer than a billionth count as equal and keep the earlier state.  An
+    order is filled at the open of the ticker's next day; one on the last day is not.
+    """
+    w = by_ticker()
+    gap = F.col("sma_10") - F.col("sma_50")
+    side = F.when(F.abs(gap) > F.abs("sma_50") * 1e-9, gap > 0)
+    orders = (indicators.select("ticker", "date", "open", side.alias("_side"))
+              .withColumn("_above", F.last("_side", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("_turned", F.col("_above") != F.lag("_above").over(w))
+              .withColumn("_buys", F.when(F.lag("_turned").over(w), F.lag("_above").over(w)))
+              .where(F.col("_buys").isNotNull()))
+    trades = orders.withColumns({"exit_date": F.lead("date").over(w), "exit_open": F.lead("open").over(w)}).where("_buys")
+    return trades.select("ticker", F.col("date").alias("entry_date"), F.col("open").alias("entry_open"),
+                         "exit_date", "exit_open",
+                         (F.try_divide("exit_open", "open") - 1).alias("trade_return"))

@@ -371,3 +371,39 @@ FROM (SELECT *, max(abs(change)) OVER (PARTITION BY ticker ORDER BY date ROWS 14
             FROM ({INDICATOR_TABLE_SQL})))
 WHERE back = 1 AND n > 14 AND moved > 0 AND (rsi >= 70 OR rsi <= 30)
 """
+
+_WEEKLY_BARS_SQL = f"""
+SELECT ticker, CAST(date_trunc('week', date) AS DATE) AS date, CAST(count(*) AS INTEGER) AS days,
+       first(open ORDER BY date) FILTER (WHERE open IS NOT NULL) AS open, max(high) AS high, min(low) AS low,
+       last(close ORDER BY date) FILTER (WHERE close IS NOT NULL) AS close, sum(volume) AS volume
+FROM ({CLEAN_BARS_SQL}) GROUP BY 1, 2
+"""
+# The indicators' statement with weekly bars in place of daily ones.
+WEEKLY_INDICATORS_SQL = f"""
+SELECT ticker, date AS week, days, open, high, low, close, volume,
+       sma_10, sma_50, sma_100, daily_percentage, atr, vpt, rsi
+FROM ({INDICATOR_DAYS_SQL.replace(CLEAN_BARS_SQL, _WEEKLY_BARS_SQL)})
+"""
+CROSSOVER_TRADES_SQL = f"""
+WITH sides AS (
+  SELECT ticker, date, open, row_number() OVER ({_W}) AS n,
+         CASE WHEN abs(sma_10 - sma_50) > abs(sma_50) * 1e-9::DOUBLE THEN sma_10 > sma_50 END AS side
+  FROM ({INDICATOR_TABLE_SQL})),
+turns AS (
+  SELECT ticker, n, side FROM (
+    SELECT *, lag(side) OVER (PARTITION BY ticker ORDER BY n) AS earlier FROM sides WHERE side IS NOT NULL)
+  WHERE side <> earlier),
+orders AS (SELECT t.ticker, t.side, s.n, s.date, s.open FROM turns t JOIN sides s ON s.ticker = t.ticker AND s.n = t.n + 1)
+SELECT b.ticker, b.date AS entry_date, b.open AS entry_open, s.date AS exit_date, s.open AS exit_open,
+       s.open / nullif(b.open, 0.0::DOUBLE) - 1 AS trade_return
+FROM orders b LEFT JOIN orders s
+  ON s.ticker = b.ticker AND NOT s.side
+  AND s.n = (SELECT min(o.n) FROM orders o WHERE o.ticker = b.ticker AND o.n > b.n)
+WHERE b.side
+"""
+
+_REQUESTED_DAYS = f"""
+SELECT d.* FROM (SELECT *, CAST(year(date) AS INTEGER) AS year FROM ({_unpack(HISTORY_REFRESH_SQL)})) d
+SEMI JOIN (SELECT * FROM ({REQUEST_PARSE_SQL}) WHERE status = 'dashboard') r ON r.ticker = d.ticker AND r.year = d.year
+"""
+DASHBOARD_PAIRS_SQL = _long(_REQUESTED_DAYS, "ticker, year, pos, date")

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.operators import candles, cleaning, dashboard, history, indicators, requests, screens
+from candlewick.operators import candles, cleaning, dashboard, history, indicators, requests, screens, weekly
 from candlewick.operators.indicators import in_year
 from candlewick.plans import jobs
 from candlewick.schema import HISTORY_SCHEMA, INDICATORS_SCHEMA
@@ -186,6 +186,14 @@ def rsi_signals(spark: SparkSession, folder: str) -> DataFrame:
     return screens.rsi_signals(indicator_rows(spark, folder))
 
 
+def crossover_trades(spark: SparkSession, folder: str) -> DataFrame:
+    return screens.crossover_trades(indicator_rows(spark, folder))
+
+
+def weekly_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    return weekly.weekly_indicators(bars(spark, folder))
+
+
 # Histories and the store ------------------------------------------------------------
 
 def column_series(spark: SparkSession, folder: str, column: str = "close") -> DataFrame:
@@ -289,3 +297,10 @@ def dashboard_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the store from the feed, then answer every logged request from it."""
     store = _refreshed_store(spark, folder)
     return jobs.serve_requests(request_log(spark, folder), store.read())
+
+
+def dashboard_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the store, write one dashboard per requested ticker and year, and return them all."""
+    cache = new_work_dir(spark, "dashboard_pairs")
+    jobs.prepare_dashboards(request_log(spark, folder), _refreshed_store(spark, folder).read(), cache)
+    return jobs.read_dashboards(spark, cache)
