@@ -10,7 +10,9 @@ threshold.  The join is exact:
 3. Documents that share such a shingle form a tile, sorted by set size.  Inside
    a tile, only neighbours of compatible size are compared, first by hashed
    bitmaps: the bits in which they differ bound the overlap from above.
-4. Pairs that pass the bound are checked on their sorted shingle arrays.
+4. Pairs that pass are compared again by bitmaps as wide as their sets need, and
+   only what passes that too is checked on the sorted shingle arrays.  So the
+   arrays, the largest data here, move for few pairs that are no links.
 
 Large groups of near copies would make many pairs.  So the first rounds emit only
 a spanning tree of what looks linked in a tile and merge what proves to be; a tile
@@ -33,6 +35,8 @@ from candlewick.llm.tables import written
 
 # Bits of a document's bitmap signature.
 BITMAP_BITS = 2048
+# Bits for each shingle, at least, in the bitmaps of candidates.
+WIDE_BITS = 4
 # Common shingles are remembered by their top bits, in a table of fixed size.
 COMMON_BITS = 22
 # A shingle counts as common when one in this many documents of a partition has it.
@@ -231,8 +235,35 @@ def _candidates(blocks: DataFrame, percent: int, trees: bool) -> DataFrame:
     return rows.mapInArrow(compare, "a long, b long").distinct()
 
 
+def _wide_bitmap(found: np.ndarray) -> bytes:
+    """A bitmap with room for the whole set; its size is a power of two."""
+    size = max(64, 1 << (WIDE_BITS * len(found) - 1).bit_length())
+    bits = np.zeros(size, bool)
+    bits[found % np.uint64(size)] = True
+    return np.packbits(bits).tobytes()
+
+
+def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose wide bitmaps allow a link."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for n_a, a, n_b, b in zip(*(batch.column(c).to_pylist() for c in ("n_a", "wide_a", "n_b", "wide_b"))):
+                one, two = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+                # Folding a bitmap gives the one that the same set has at a smaller size.
+                two = np.bitwise_or.reduce(two.reshape(-1, len(one)), axis=0)
+                overlap = (n_a + n_b - int(np.bitwise_count(one ^ two).sum(dtype=np.int64))) // 2
+                keep.append(100 * overlap >= percent * (n_a + n_b - overlap))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    for end in ("a", "b"):
+        wide = sets.select(F.col("id").alias(end), F.col("n").alias(f"n_{end}"), F.col("wide").alias(f"wide_{end}"))
+        pairs = pairs.join(wide, end)
+    return pairs.mapInArrow(compare, "a long, b long")
+
+
 def _sets(docs: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
-    """Shingle arrays of the documents in ``pairs``, and perhaps of a few others.
+    """Shingle arrays and wide bitmaps of the documents in ``pairs``, and perhaps of a few others.
 
     A table of at most ``SLOTS`` hashes of their ids is broadcast, so that most texts
     of other documents are dropped where they are read.
@@ -246,11 +277,13 @@ def _sets(docs: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
             ends = np.cumsum([0] + [len(x) for x in found], dtype=np.int32)
             flat = np.concatenate(found) if found else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], ["id", "shingles"])
+                [batch.column("id"), pa.array([len(x) for x in found], pa.int32()),
+                 pa.array([_wide_bitmap(x.view(np.uint64)) for x in found], pa.binary()),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], ["id", "n", "wide", "shingles"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), "text").select("*", slot)
     rows = rows.join(F.broadcast(slots), "slot", "left_semi").select("id", "text")
-    return written(rows.mapInArrow(sets, "id long, shingles array<long>"), "sets")
+    return written(rows.mapInArrow(sets, "id long, n int, wide binary, shingles array<long>"), "sets")
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -295,7 +328,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         a = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left_set"))
         b = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right_set"))
         common = F.size(F.array_intersect("left_set", "right_set"))
-        found = (pairs.join(a, "a").join(b, "b").withColumn("common", common)
+        likely = written(_likely(pairs, sets, percent), "likely-pairs")
+        found = (likely.join(a, "a").join(b, "b").withColumn("common", common)
                  .where(100 * F.col("common") >= percent * (F.size("left_set") + F.size("right_set") - F.col("common")))
                  .select("a", "b"))
         found = written(found, "links")
