@@ -1,9 +1,10 @@
 """Which licence covers each file of a source tree.
 
-Every line of a file is compared with the notices of known licences by the cosine
-of their TF-IDF vectors; both are sparse, so only lines that share words with a
-notice are scored.  A file without a notice of its own inherits the licence of the
-nearest directory above it that has a licence file.
+The words of a file, across its line breaks, are compared with the notices of known
+licences: every window as long as a notice, by the cosine of their TF-IDF vectors.
+A notice is so found wherever it stands, also within a long line.  A file without a
+notice of its own inherits the licence of the nearest directory above it that has a
+licence file.
 """
 
 from __future__ import annotations
@@ -13,32 +14,54 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.tables import written
 
-# Notices by which files declare their licence.
+# Notices by which files declare their licence, by SPDX identifier.  Words in braces name
+# the licence: without them, a notice could be any other licence's.
 NOTICES = {
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",
-                   "SPDX-License-Identifier: Apache-2.0"),
-    "MIT": ("Released under the MIT License.", "SPDX-License-Identifier: MIT",
+    "Apache-2.0": ("Licensed under the {Apache} License, Version {2.0}.",),
+    "MIT": ("Released under the {MIT} License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3.",
-                "SPDX-License-Identifier: GPL-3.0"),
-    "BSD-3-Clause": ("Redistribution and use in source and binary forms, with or without modification, are permitted",
-                     "SPDX-License-Identifier: BSD-3-Clause"),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.", "SPDX-License-Identifier: CC-BY-NC-4.0"),
+    "GPL-3.0": ("This work is licensed under the GNU {General} {Public} License, version {3}.",),
+    "BSD-3-Clause": ("Redistribution and use in source and binary forms, with or without modification, are permitted",),
+    "CC-BY-NC-4.0": ("Licensed under CC {BY-NC} {4.0}.",),
 }
 # Names of files whose licence covers their directory.
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)([.-][^/]*)?$"
 LEAST_COSINE = 0.7
+# A notice of this many words tells licences apart that begin alike, so it counts before shorter ones.
+LONG_NOTICE = 20
 _WORD = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
+_TAG = re.compile(r"spdx-license-identifier:[ \t(]*([a-z0-9.-]+?)(?:-only|-or-later|\+)?(?![a-z0-9.+-])")
 
 
-def _words(line: str) -> Counter:
-    return Counter(_WORD.findall(line.lower()))
+def _words(text: str) -> list[str]:
+    return _WORD.findall(text.lower())
+
+
+def _window_sums(values: np.ndarray, width: int) -> np.ndarray:
+    """The sum of every ``width`` values in a row."""
+    total = np.r_[0, np.cumsum(values)]
+    return total[width:] - total[:-width]
+
+
+def _window_squares(places: list[int], squares: list[float], width: int) -> np.ndarray:
+    """The squared length of the vector of every ``width`` words in a row."""
+    counts, total, found = [0] * len(squares), 0.0, []
+    for k, word in enumerate(places):
+        total += squares[word] * (2 * counts[word] + 1)
+        counts[word] += 1
+        if k >= width:
+            word = places[k - width]
+            total -= squares[word] * (2 * counts[word] - 1)
+            counts[word] -= 1
+        found.append(total)
+    return np.array(found[width - 1:])
 
 
 def _document_frequencies(files: DataFrame, vocabulary: list[str]) -> dict[str, int]:
@@ -60,37 +83,61 @@ def _document_frequencies(files: DataFrame, vocabulary: list[str]) -> dict[str,
 def match_notices(files: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICES) -> DataFrame:
     """The best notice of each file that has one: ``path``, ``licence`` and ``score``.
 
+    An SPDX tag counts first, then long notices, then short ones; of these the best score.
     A word's weight is its inverse document frequency over all files; a word that no
     notice has weighs as much as one that occurs in a single file.
     """
-    frequencies = _document_frequencies(files, sorted({w for x in notices.values() for n in x for w in _words(n)}))
+    known = [(name, _words(text), set(_words(" ".join(re.findall(r"{(.*?)}", text)))))
+             for name, texts in notices.items() for text in texts]
+    column = {word: k for k, word in enumerate(sorted({w for _, words, _ in known for w in words}))}
+    frequencies = _document_frequencies(files, list(column))
     rarest = math.log(1 + files.count())
-    weight = {word: rarest - math.log(1 + n) + 0.1 for word, n in frequencies.items()}
-
-    def vector(line: str) -> dict[str, float]:
-        return {word: n * weight.get(word, rarest) for word, n in _words(line).items()}
-
-    length = lambda x: math.sqrt(sum(v * v for v in x.values())) or 1.0
-    known = [(name, v, length(v)) for name, lines in notices.items() for v in map(vector, lines)]
-    # A line needs one of a notice's three weightiest words to come near it.
-    keys = {word for _, v, _ in known for word in sorted(v, key=lambda w: (-v[w], w))[:3]}
-    hint = re.compile("|".join(map(re.escape, sorted(keys))))
+    weight = np.array([rarest - math.log(1 + frequencies[w]) + 0.1 if w in frequencies else rarest for w in column] + [rarest])
+    # One row of unit length for each notice; the last column stands for all other words.
+    table = np.zeros((len(known), len(weight)))
+    for row, (_, words, _) in zip(table, known):
+        for word, n in Counter(words).items():
+            row[column[word]] = n * weight[column[word]]
+        row /= math.sqrt(row @ row) or 1.0
+    shares = np.square(table)
+    tags = {name.lower(): name for name in notices}
+
+    def best_match(text: str) -> tuple[bool, float, str]:
+        """Whether the best notice is a long one, its cosine and its licence."""
+        for tag in _TAG.findall(text):
+            if tag in tags:
+                return True, 1.0, tags[tag]
+        words, best = _WORD.findall(text), (False, 0.0, "")
+        distinct = {word: k for k, word in enumerate(dict.fromkeys(words))}
+        columns = np.array([column.get(word, len(column)) for word in distinct], np.int64)
+        # No window comes nearer to a notice than the words that the text shares with it.
+        near = np.flatnonzero(shares[:, columns[columns < len(column)]].sum(axis=1) >= LEAST_COSINE ** 2)
+        near = [k for k in near.tolist() if known[k][2] <= distinct.keys()]
+        if near:
+            places = [distinct[word] for word in words]
+            order, weights = np.array(places), weight[columns]
+            squares = np.square(weights)
+        for k in near:
+            name, notice, naming = known[k]
+            width = min(len(notice), len(words))
+            products = _window_sums((table[k, columns] * weights)[order], width)
+            for word in naming:
+                products[_window_sums(order == distinct[word], width) == 0] = 0.0
+            # Repeated words only add to a window's length, so this is the most that its cosine can be.
+            if (products >= LEAST_COSINE * np.sqrt(_window_sums(squares[order], width)) - 1e-6).any():
+                lengths = np.sqrt(np.maximum(_window_squares(places, squares.tolist(), width), 1e-9))
+                score = round(float((products / lengths).max()), 9)
+                if score >= LEAST_COSINE:
+                    best = max(best, (len(notice) >= LONG_NOTICE, score, name))
+        return best
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for path, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                text, best = text.as_py() or "", (0.0, "")
-                lowered = text.lower()
-                if hint.search(lowered):
-                    for line in filter(hint.search, lowered.split("\n")):
-                        own = vector(line)
-                        norm = length(own)
-                        for name, v, size in known:
-                            score = sum(x * own.get(word, 0.0) for word, x in v.items()) / norm / size
-                            best = max(best, (score, name))
-                if best[0] >= LEAST_COSINE:
-                    found.append((path, best[1], best[0]))
+                _, score, name = best_match((text.as_py() or "").lower())
+                if name:
+                    found.append((path, name, score))
             columns = list(zip(*found)) or [()] * 3
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.float64()))],
