@@ -13,6 +13,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from importlib.resources import files as package_files
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +22,54 @@ from pyspark.sql import functions as F
 
 from candlewick.llm.tables import written
 
+# Without its first words, which name the program.
+_GNU_HEADER = ("free software: you can redistribute it and/or modify it under the terms of the GNU {} License as published by "
+               "the Free Software Foundation, either version {{{}}} of the License, or (at your option) any later version.")
+
+
+def _gnu(name: str, version: str, title: str) -> tuple[str, ...]:
+    """Notices of a GNU licence: its source header, its title and a short mention."""
+    return (_GNU_HEADER.format(name, version), f"GNU {name} License Version {{{version}}}, {title}",
+            f"This work is licensed under the GNU {name} License, version {{{version}}}.")
+
+
+def _text(name: str) -> str:
+    """The whole text of a licence."""
+    return package_files(__package__).joinpath("notices", f"{name}.txt").read_text(encoding="utf-8")
+
+
 # Notices by which files declare their licence, by SPDX identifier.  Words in braces name
 # the licence: without them, a notice could be any other licence's.
 NOTICES = {
-    "Apache-2.0": ("Licensed under the {Apache} License, Version {2.0}.",),
+    "Apache-2.0": ("Licensed under the {Apache} License, Version {2.0}.",
+                   "{Apache} License Version {2.0}, January 2004 http://www.apache.org/licenses/",
+                   "Licensed under the {Apache} License, Version {2.0} (the \"License\"); you may not use this file except in "
+                   "compliance with the License. You may obtain a copy of the License at "
+                   "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
+                   "software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR "
+                   "CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing "
+                   "permissions and limitations under the License.", _text("Apache-2.0")),
     "MIT": ("Released under the {MIT} License.",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    "GPL-3.0": ("This work is licensed under the GNU {General} {Public} License, version {3}.",),
-    "BSD-3-Clause": ("Redistribution and use in source and binary forms, with or without modification, are permitted",),
-    "CC-BY-NC-4.0": ("Licensed under CC {BY-NC} {4.0}.",),
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", _text("MIT")),
+    "ISC": ("Released under the {ISC} License.", _text("ISC")),
+    "GPL-2.0": (*_gnu("{General} {Public}", "2", "June 1991"), _text("GPL-2.0")),
+    "GPL-3.0": (*_gnu("{General} {Public}", "3", "29 June 2007"), _text("GPL-3.0")),
+    "LGPL-2.1": (*_gnu("{Lesser} General Public", "2.1", "February 1999"), _text("LGPL-2.1")),
+    "LGPL-3.0": (*_gnu("{Lesser} General Public", "3", "29 June 2007"), _text("LGPL-3.0")),
+    # But for one section, its text is that of the GPL under another name.
+    "AGPL-3.0": (*_gnu("{Affero} General Public", "3", "19 November 2007"),
+                 re.sub(r"(?i)GNU General", "GNU Affero General", _text("GPL-3.0"))),
+    "MPL-2.0": ("Licensed under the {Mozilla} Public License, Version {2.0}.", "{Mozilla} Public License Version {2.0}",
+                "This Source Code Form is subject to the terms of the {Mozilla} Public License, v. {2.0}. If a copy of the MPL "
+                "was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.", _text("MPL-2.0")),
+    "BSD-2-Clause": (_text("BSD-2-Clause"),),
+    "BSD-3-Clause": ("Redistribution and use in source and binary forms, with or without modification, are permitted",
+                     _text("BSD-3-Clause")),
+    "CC-BY-NC-4.0": ("Licensed under CC {BY-NC} {4.0}.",
+                     "This work is licensed under a Creative Commons {Attribution-NonCommercial} {4.0} International License.",
+                     "Creative Commons {Attribution-NonCommercial} {4.0} International Public License By exercising the Licensed "
+                     "Rights (defined below), You accept and agree to be bound by the terms and conditions of this Creative "
+                     "Commons Attribution-NonCommercial 4.0 International Public License (\"Public License\")."),
 }
 # Names of files whose licence covers their directory.
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)([.-][^/]*)?$"
