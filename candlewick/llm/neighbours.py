@@ -6,10 +6,9 @@ compares them in pairs and keeps the best.  The first lists come from blocks of
 points around sampled pivots.  A query then walks the graph greedily from its own
 place, always on from the best points found so far.
 
-Equal vectors are one point.  One more coordinate brings all points to the same
-length, so that close points are those with a large inner product.  The graph is
-built and walked with one byte per coordinate; the points found are scored again on
-the original vectors in double precision.
+Equal vectors are one point.  The graph is built and walked with one byte per
+coordinate and a scale for each vector, so that long vectors leave short ones exact;
+the points found are scored again on the original vectors in double precision.
 """
 
 from __future__ import annotations
@@ -38,11 +37,11 @@ ROUNDS = 3
 STEPS = 4
 BEAM = 64
 SCORED = 64
-LIST = "array<struct<s:int,v:bigint>>"
+LIST = "array<struct<s:float,v:bigint>>"
 
 
-def _points(vectors: DataFrame) -> tuple[DataFrame, DataFrame, float]:
-    """Distinct usable vectors with their byte codes; all usable ids with their point; the scale."""
+def _points(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct usable vectors with their byte codes; all usable ids with their point."""
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>"))
     rows = rows.where("vec_id is not null and embedding is not null").where(usable)
@@ -51,23 +50,21 @@ def _points(vectors: DataFrame) -> tuple[DataFrame, DataFrame, float]:
     rows = rows.where(F.exists("embedding", lambda x: x != 0))
     points = written(rows.groupBy("embedding").agg(F.min("vec_id").alias("id")), "vectors")
     members = rows.join(points, "embedding").select("vec_id", "id")
-    square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
-    longest = points.agg(F.max(square)).first()[0] or 1.0
+    largest = points.agg(F.max(F.array_max(F.transform("embedding", F.abs)))).first()[0] or 1.0
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = [_code(np.array(x), longest) for x in batch.column(1).to_pylist()]
+            codes = [_code(np.array(x), largest) for x in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes, pa.binary())], ["id", "code"])
 
     codes = written(points.select("id", "embedding").mapInArrow(encode, "id long, code binary"), "codes")
-    return points.join(codes, "id"), members, longest
+    return points.join(codes, "id"), members
 
 
-def _code(vector: np.ndarray, longest: float, fill: bool = True) -> bytes:
-    """The vector in bytes, on a scale where most coordinates use the range well."""
-    rest = np.sqrt(max(0.0, longest - vector @ vector)) if fill else 0.0
-    scale = 127 * np.sqrt(len(vector)) / (4 * np.sqrt(longest))
-    return np.clip(np.rint(np.r_[vector, rest] * scale), -127, 127).astype(np.int8).tobytes()
+def _code(vector: np.ndarray, largest: float) -> bytes:
+    """The vector's own scale, as a share of the largest coordinate of all, and its coordinates in bytes."""
+    own = np.abs(vector).max()
+    return np.float32(own / largest).tobytes() + np.rint(vector / own * 127).astype(np.int8).tobytes()
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -85,15 +82,24 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield rest
 
 
-def _matrix(codes: pa.ChunkedArray) -> np.ndarray:
-    """Byte codes as rows of floats, which hold their inner products exactly."""
-    return np.frombuffer(b"".join(codes.to_pylist()), np.int8).reshape(len(codes), -1).astype(np.float32)
+def _matrix(codes: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Byte codes as rows of floats, which hold their inner products exactly, and the scale of each row."""
+    table = np.frombuffer(b"".join(codes), np.int8).reshape(len(codes), -1)
+    return table[:, 4:].astype(np.float32), table[:, :4].copy().view(np.float32).ravel()
+
+
+def _products(codes: list[bytes]) -> np.ndarray:
+    """Inner products of all pairs; a pair has the same one wherever it is computed."""
+    rows, scales = _matrix(codes)
+    scores = (rows @ rows.T) * np.outer(scales, scales)
+    np.fill_diagonal(scores, -np.inf)
+    return scores
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
     ids, lists = [x[0] for x in rows], rows
     ends = np.cumsum([0] + [len(x[1]) for x in lists], dtype=np.int32)
-    scores = np.concatenate([x[1] for x in lists]).astype(np.int32) if rows else np.zeros(0, np.int32)
+    scores = np.concatenate([x[1] for x in lists]).astype(np.float32) if rows else np.zeros(0, np.float32)
     found = np.concatenate([x[2] for x in lists]).astype(np.int64) if rows else np.zeros(0, np.int64)
     items = pa.StructArray.from_arrays([pa.array(scores), pa.array(found)], ["s", "v"])
     return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), items)],
@@ -110,22 +116,23 @@ def _best(lists: DataFrame, count: int) -> DataFrame:
 
 def _first_lists(points: DataFrame) -> DataFrame:
     pivots = points.orderBy(F.xxhash64("id")).limit(PIVOTS).select("code").toArrow().column("code")
-    pivots = _matrix(pivots) if len(pivots) else np.zeros((0, 1), np.float32)
+    pivots = _matrix(pivots.to_pylist())[0] if len(pivots) else np.zeros((0, 1), np.float32)
+    # Only their directions count, or a long one would draw all points.
+    pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
                 count = min(BLOCKS, len(pivots))
-                nearest = np.argsort(-(_matrix(batch.column(1)) @ pivots.T), axis=1, kind="stable")[:, :count]
+                nearest = np.argsort(-(_matrix(batch.column(1).to_pylist())[0] @ pivots.T), axis=1, kind="stable")[:, :count]
                 ids = batch.column(0).take(pa.array(np.repeat(np.arange(len(batch)), count)))
                 yield pa.RecordBatch.from_arrays([ids, pa.array(nearest.ravel().astype(np.int64))], ["id", "pivot"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _groups(batches):
-            ids, codes = block.column("id").to_numpy(), _matrix(block.column("code"))
+            ids = block.column("id").to_numpy()
             # Groups may exceed the planned size a little, never much: parts are drawn by hash.
-            scores = codes @ codes.T
-            np.fill_diagonal(scores, -np.inf)
+            scores = _products(block.column("code").to_pylist())
             count = min(DEGREE, len(ids) - 1)
             if count > 0:
                 top = np.argpartition(-scores, count - 1, axis=1)[:, :count]
@@ -146,16 +153,15 @@ def _improve(graph: DataFrame, points: DataFrame) -> DataFrame:
         found = []
         column = np.full(1 << 16, -1)
         for group in _groups(batches):
-            ids, codes = group.column("id").to_numpy(), _matrix(group.column("code"))
+            ids = group.column("id").to_numpy()
             known = [np.frombuffer(x, np.uint16) for x in group.column("known").to_pylist()]
             owner = np.repeat(np.arange(len(ids)), [len(x) for x in known])
             marks = (mixed(ids.astype(np.uint64)) >> np.uint64(48)).astype(np.int64)
             column[marks] = np.arange(len(ids))
             place = column[np.concatenate(known)]
             column[marks] = -1
-            scores = codes @ codes.T
+            scores = _products(group.column("code").to_pylist())
             scores[owner[place >= 0], place[place >= 0]] = -np.inf
-            np.fill_diagonal(scores, -np.inf)
             better = scores > group.column("least").to_numpy()[:, None]
             for k in np.flatnonzero(better.any(axis=1)).tolist():
                 found.append((int(ids[k]), scores[k, better[k]], ids[better[k]]))
@@ -173,21 +179,21 @@ def _improve(graph: DataFrame, points: DataFrame) -> DataFrame:
             marks = (mixed(items.field("v").to_numpy().astype(np.uint64)) >> np.uint64(48)).astype(np.uint16)
             scores = items.field("s").to_numpy()
             known = [marks[a:b].tobytes() for a, b in zip(ends.tolist(), ends[1:].tolist())]
-            least = np.where(np.diff(ends) < DEGREE, -(1 << 30), scores[ends[1:] - 1] if len(scores) else 0)
+            least = np.where(np.diff(ends) < DEGREE, -np.inf, scores[ends[1:] - 1] if len(scores) else 0)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(known, pa.binary()), pa.array(least.astype(np.int32))], ["id", "known", "least"])
+                [batch.column(0), pa.array(known, pa.binary()), pa.array(least.astype(np.float32))], ["id", "known", "least"])
 
     pairs = graph.select("id", F.explode("near").alias("x")).select("id", "x.v", "x.s")
     rank = F.row_number().over(Window.partitionBy("v").orderBy(F.desc("s"), "id"))
     back = pairs.withColumn("r", rank).where(F.col("r") <= REVERSE).select(F.col("v").alias("center"), "id")
     members = pairs.select(F.col("id").alias("center"), F.col("v").alias("id")).unionByName(back).distinct()
-    state = graph.mapInArrow(summary, "id long, known binary, least int")
+    state = graph.mapInArrow(summary, "id long, known binary, least float")
     rows = members.join(points.select("id", "code").join(state, "id"), "id").select("center", "id", "code", "known", "least")
     new = rows.repartition("center").sortWithinPartitions("center").mapInArrow(join, f"id long, near {LIST}")
     return written(_best(graph.unionByName(new), DEGREE), "graph")
 
 
-def _walk(queries: DataFrame, graph: DataFrame, points: DataFrame, longest: float) -> DataFrame:
+def _walk(queries: DataFrame, graph: DataFrame, points: DataFrame) -> DataFrame:
     """Points near each query, found by greedy steps through the graph."""
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,8 +201,9 @@ def _walk(queries: DataFrame, graph: DataFrame, points: DataFrame, longest: floa
             ids = batch.column(2)
             ends, ids = ids.offsets.to_numpy().tolist(), ids.values.to_numpy()
             for k, (query, own, codes) in enumerate(zip(*(batch.column(c).to_pylist() for c in (0, 1, 3)))):
-                around = np.frombuffer(codes, np.int8).reshape(ends[k + 1] - ends[k], -1).astype(np.float32)
-                rows.append((query, around @ np.frombuffer(own, np.int8).astype(np.float32), ids[ends[k]:ends[k + 1]]))
+                around, scales = _matrix([codes[i:i + len(own)] for i in range(0, len(codes), len(own))])
+                vector, scale = _matrix([own])
+                rows.append((query, (around @ vector[0]) * (scales * scale), ids[ends[k]:ends[k + 1]]))
             yield _batch(rows)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,16 +214,11 @@ def _walk(queries: DataFrame, graph: DataFrame, points: DataFrame, longest: floa
                 [group.column("id").slice(0, 1).combine_chunks(), ids,
                  pa.array([b"".join(group.column("code").to_pylist())], pa.binary())], ["id", "ids", "codes"])
 
-    def own_code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = [_code(np.array(x), longest, fill=False) for x in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes, pa.binary())], ["query", "own"])
-
     pairs = graph.select("id", F.explode("near.v").alias("v")).join(
         points.select(F.col("id").alias("v"), "code"), "v").select("id", "v", "code")
     around = written(pairs.repartition("id").sortWithinPartitions("id").mapInArrow(
         gather, "id long, ids array<long>, codes binary"), "adjacency")
-    vectors = written(queries.select("id", "embedding").mapInArrow(own_code, "query long, own binary"), "queries")
+    vectors = written(queries.select(F.col("id").alias("query"), F.col("code").alias("own")), "queries")
     found = None
     front = vectors.select("query", F.col("query").alias("id"))
     done = front
@@ -243,7 +245,7 @@ def nearest_vectors(vectors: DataFrame, is_query, count: int = 20) -> DataFrame:
     zero or hold a null or a non-finite number take no part.  Fewer candidates
     than ``count`` are all returned.
     """
-    points, members, longest = _points(vectors)
+    points, members = _points(vectors)
     points, members = written(points, "points"), written(members, "members")
     graph = _first_lists(points)
     for _ in range(ROUNDS):
@@ -251,7 +253,7 @@ def nearest_vectors(vectors: DataFrame, is_query, count: int = 20) -> DataFrame:
 
     asked = members.where(is_query(F.col("vec_id")))
     queries = points.join(asked.select("id").distinct(), "id", "left_semi")
-    near = _walk(queries, graph, points, longest)
+    near = _walk(queries, graph, points)
     near = near.unionByName(queries.select(F.col("id").alias("query"), F.col("id").alias("v"))).distinct()
     vector = points.select("id", "embedding")
     product = F.aggregate(F.zip_with("a", "b", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
