@@ -2,9 +2,10 @@
 
 NN-descent builds the graph: a point's neighbours are likely to be neighbours of
 each other, so each round joins every point's neighbours in both directions,
-compares them in pairs and keeps the best.  The first lists come from blocks of
-points around sampled pivots.  A query then walks the graph greedily from its own
-place, always on from the best points found so far.
+compares them in pairs and keeps the best, until few lists change.  The first lists
+come from blocks of points around sampled pivots, whose number grows with the points.
+A query then walks the graph greedily from its own place, always on from the best
+points found so far, until all of these have been visited.
 
 Equal vectors are one point.  The graph is built and walked with one byte per
 coordinate and a scale for each vector, so that long vectors leave short ones exact;
@@ -13,6 +14,7 @@ the points found are scored again on the original vectors in double precision.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,14 +30,16 @@ from candlewick.llm.tables import written
 DEGREE = 40
 # Points that list a point among their neighbours and are joined with it, at most.
 REVERSE = 24
-# Sampled pivots, the blocks that each point joins, and the points compared in one block.
+# Sampled pivots at least, the blocks that each point joins, and the points compared in one block.
 PIVOTS = 256
 BLOCKS = 6
 BLOCK_POINTS = 1000
-ROUNDS = 3
-# Steps of a query through the graph, points expanded in each, and points scored exactly.
-STEPS = 4
-BEAM = 64
+# Groups of pivots in which a point looks for its own.
+PIVOT_GROUPS = 12
+# The graph is done when a round changes less than this share of the lists.
+CHANGED = 0.05
+# Best points of a query that are all visited, and points scored exactly.
+BEAM = 128
 SCORED = 64
 LIST = "array<struct<s:float,v:bigint>>"
 
@@ -114,19 +118,44 @@ def _best(lists: DataFrame, count: int) -> DataFrame:
     return merged.select("id", F.slice(once, 1, count).alias("near"))
 
 
+def _nearest_pivots(rows: np.ndarray, pivots: np.ndarray, groups: list[np.ndarray]) -> np.ndarray:
+    """The best ``BLOCKS`` pivots of each row, from the groups whose first pivots are nearest to it."""
+    count = min(BLOCKS, len(pivots))
+    heads = rows @ pivots[[x[0] for x in groups]].T
+    # A row's best pivots so far; -1 stands for none.
+    best, scores = np.full((len(rows), count), -1), np.full((len(rows), count), -np.inf, np.float32)
+    chosen = np.zeros(heads.shape, bool)
+    np.put_along_axis(chosen, np.argsort(-heads, axis=1, kind="stable")[:, :PIVOT_GROUPS], True, axis=1)
+    for k, group in enumerate(groups):
+        at = np.flatnonzero(chosen[:, k])
+        if len(at):
+            both = np.c_[scores[at], rows[at] @ pivots[group].T]
+            ids = np.c_[best[at], np.broadcast_to(group, (len(at), len(group)))]
+            top = np.argpartition(-both, count - 1, axis=1)[:, :count]
+            scores[at], best[at] = np.take_along_axis(both, top, axis=1), np.take_along_axis(ids, top, axis=1)
+    return best
+
+
 def _first_lists(points: DataFrame) -> DataFrame:
-    pivots = points.orderBy(F.xxhash64("id")).limit(PIVOTS).select("code").toArrow().column("code")
+    # So many that a block holds no more points on average than are compared at once.
+    wanted = max(PIVOTS, -(-points.count() * BLOCKS // BLOCK_POINTS))
+    pivots = points.orderBy(F.xxhash64("id")).limit(wanted).select("code").toArrow().column("code")
     pivots = _matrix(pivots.to_pylist())[0] if len(pivots) else np.zeros((0, 1), np.float32)
     # Only their directions count, or a long one would draw all points.
     pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
+    # Each of the first pivots leads the group of those nearest to it.
+    heads = math.isqrt(len(pivots))
+    leader = np.concatenate([np.argmax(x @ pivots[:heads].T, axis=1) for x in np.array_split(pivots, heads)]) if heads else np.zeros(0, int)
+    leader[:heads] = np.arange(heads)
+    groups = [np.flatnonzero(leader == k) for k in range(heads)]
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                count = min(BLOCKS, len(pivots))
-                nearest = np.argsort(-(_matrix(batch.column(1).to_pylist())[0] @ pivots.T), axis=1, kind="stable")[:, :count]
-                ids = batch.column(0).take(pa.array(np.repeat(np.arange(len(batch)), count)))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(nearest.ravel().astype(np.int64))], ["id", "pivot"])
+                nearest = _nearest_pivots(_matrix(batch.column(1).to_pylist())[0], pivots, groups)
+                owner, place = np.nonzero(nearest >= 0)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(owner)), pa.array(nearest[owner, place].astype(np.int64))], ["id", "pivot"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _groups(batches):
@@ -193,6 +222,13 @@ def _improve(graph: DataFrame, points: DataFrame) -> DataFrame:
     return written(_best(graph.unionByName(new), DEGREE), "graph")
 
 
+def _changed(old: DataFrame, new: DataFrame) -> float:
+    """The share of lists that differ between two graphs."""
+    before, after = (x.select("id", F.xxhash64("near.v").alias(name)) for x, name in ((old, "a"), (new, "b")))
+    differs = (~F.col("a").eqNullSafe(F.col("b"))).cast("int")
+    return after.join(before, "id", "left").agg(F.avg(differs)).first()[0] or 0.0
+
+
 def _walk(queries: DataFrame, graph: DataFrame, points: DataFrame) -> DataFrame:
     """Points near each query, found by greedy steps through the graph."""
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,15 +258,16 @@ def _walk(queries: DataFrame, graph: DataFrame, points: DataFrame) -> DataFrame:
     found = None
     front = vectors.select("query", F.col("query").alias("id"))
     done = front
-    for _ in range(STEPS):
+    while not front.isEmpty():
         rows = front.join(around, "id").join(vectors, "query").select("query", "own", "ids", "codes")
         new = rows.mapInArrow(step, f"id long, near {LIST}")
         found = written(_best(new if found is None else found.unionByName(new), 2 * SCORED), "found")
-        best = found.select(F.col("id").alias("query"), F.explode(F.slice("near", 1, 2 * BEAM)).alias("x"))
-        fresh = best.select("query", F.col("x.v").alias("id"), "x.s").join(done, ["query", "id"], "left_anti")
-        rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("s"), "id"))
-        front = written(fresh.withColumn("r", rank).where(F.col("r") <= BEAM).select("query", "id"), "front")
+        best = found.select(F.col("id").alias("query"), F.explode(F.slice("near", 1, BEAM)).alias("x"))
+        fresh = best.select("query", F.col("x.v").alias("id")).join(done, ["query", "id"], "left_anti")
+        front = written(fresh.select("query", "id"), "front")
         done = done.unionByName(front)
+    if found is None:
+        return front.select("query", F.col("id").alias("v"))
     return found.select(F.col("id").alias("query"), F.explode(F.slice("near", 1, SCORED)).alias("x")).select("query", "x.v")
 
 
@@ -248,8 +285,10 @@ def nearest_vectors(vectors: DataFrame, is_query, count: int = 20) -> DataFrame:
     points, members = _points(vectors)
     points, members = written(points, "points"), written(members, "members")
     graph = _first_lists(points)
-    for _ in range(ROUNDS):
-        graph = _improve(graph, points)
+    changed = 1.0
+    while changed >= CHANGED:
+        last, graph = graph, _improve(graph, points)
+        changed = _changed(last, graph)
 
     asked = members.where(is_query(F.col("vec_id")))
     queries = points.join(asked.select("id").distinct(), "id", "left_semi")
