@@ -14,6 +14,7 @@ from candlewick.llm.lines import drop_repeated_lines
 from candlewick.llm.mixing import mix_sources
 from candlewick.llm.neighbours import nearest_vectors
 from candlewick.llm.packing import pack_documents
+from candlewick.llm.personal import find_personal_data
 from candlewick.llm.quality import judge_quality
 from candlewick.llm.repeats import drop_repeated_bytes
 from candlewick.llm.secrets import Ledger
@@ -40,6 +41,17 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         joined(F.col("findings")).alias("spans"))
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts of the basic kinds, a digest of their spans, and all spans."""
+    found = find_personal_data(_documents(spark, folder))
+    count = lambda kind: F.size(F.filter("spans", lambda x: x["basic"] & (x["kind"] == kind))).cast("long")
+    joined = lambda spans: F.array_join(F.transform(
+        spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    return found.select(
+        "doc_id", *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(joined(F.filter("spans", lambda x: x["basic"])), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85% of their four-word shingles."""
     return similar_documents(_documents(spark, folder), width=4, percent=85)
@@ -91,3 +103,17 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that occur twice."""
     return drop_repeated_bytes(_documents(spark, folder), length=400).drop("kept")
+
+
+def run_summary(found: DataFrame) -> DataFrame:
+    """Per document the number of runs, the one that repeats most, and digests of all runs and of the collapsed text.
+
+    ``found`` is a result of :func:`candlewick.llm.runs.collapse_runs`.
+    """
+    more = lambda best, run: F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+    top = F.reduce("runs", F.get("runs", F.lit(0)), more)
+    lines = F.transform("runs", lambda x: F.concat(F.concat_ws(",", x["start"], x["length"], x["period"]), F.lit("\n")))
+    return (found.withColumn("top", top).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")))
