@@ -10,7 +10,7 @@ from candlewick.operators.requests import hourly_status_counts, parse_requests
 from candlewick.schema import INDICATORS_SCHEMA
 from candlewick.streaming import bars as bar_stream
 from candlewick.streaming import requests as request_stream
-from candlewick.streaming.segments import SegmentLog
+from candlewick.streaming.segments import BatchTables
 
 
 def _ramp_lines(n, source_file, ingested_at, start_line=0, close_shift=0.0, first_day=0):
@@ -44,9 +44,9 @@ def test_stream_with_restart_equals_batch(spark, scratch):
     assert [r["line"] for r in bar_stream.quarantined_lines(spark, tables).collect()] == [2]
 
     # Restarting from the checkpoint over the same files reads nothing twice.
-    segments = SegmentLog(spark, tables.lines).committed()
+    view = tables.open(spark).view()
     bar_stream.start_bar_stream(spark, watched, tables, with_indicators=True).awaitTermination()
-    assert SegmentLog(spark, tables.lines).committed() == segments
+    assert tables.open(spark).view() == view
     assert sorted(bar_stream.clean_bars(spark, tables).collect()) == expected_bars
 
 
@@ -70,7 +70,7 @@ def test_compaction_keeps_merged_reads(spark, scratch):
             after = (sorted(bar_stream.clean_bars(spark, tables).collect()),
                      sorted(bar_stream.current_indicators(spark, tables).collect()))
             assert before == after
-            assert len(SegmentLog(spark, tables.lines).committed()) == 1
+            assert len(tables.open(spark).view().parts) == 1
     everything = feed_df(spark, seen)
     assert sorted(bar_stream.clean_bars(spark, tables).collect()) == \
         sorted(cleaning.clean_bars(everything).collect())
@@ -85,26 +85,95 @@ def test_automatic_compaction(spark, scratch):
     feed_df(spark, rows).repartition(4).write.parquet(f"{scratch}/landing")
     bar_stream.start_bar_stream(spark, f"{scratch}/landing", tables, with_indicators=True,
                                 max_files_per_trigger=1, compact_every=2).awaitTermination()
-    assert len(SegmentLog(spark, tables.lines).committed()) <= 2
+    assert len(tables.open(spark).view().parts) <= 2
     everything = feed_df(spark, rows)
     assert sorted(bar_stream.current_indicators(spark, tables).collect()) == \
         sorted(indicators.indicator_table(cleaning.clean_bars(everything)).collect())
 
 
-def test_late_bar_rewrites_at_most_101_rows(spark):
-    rows = _ramp_lines(300, "history_s000.csv", LOADED)
-    base = cleaning.clean_bars(feed_df(spark, rows))
-    changed = spark.createDataFrame([("RMP", dt.date(2020, 3, 1))], "ticker string, date date")
-    affected = bar_stream.affected_indicator_rows(base, changed).collect()
-    assert len(affected) == 101
-    assert min(r["date"] for r in affected) == dt.date(2020, 3, 1)
-
-
-def test_segment_written_once_per_batch(spark, scratch):
-    log = SegmentLog(spark, f"{scratch}/log")
-    assert log.write(3, spark.range(5))
-    assert not log.write(3, spark.range(7))
-    assert log.read(spark.range(1).schema).count() == 5
+def test_late_bar_rewrites_at_most_101_rows_and_reads_its_buckets(spark, scratch):
+    days = [f"T{k:02d}" for k in range(12)]
+    rows = [(str(i), t, (dt.date(2020, 1, 1) + dt.timedelta(days=i)).isoformat(), "5", "6", "4", str(5 + i % 7), "100", "history.csv", LOADED)
+            for t in days for i in range(300)]
+    late = [("0", "T03", "2020-03-01", "5", "6", "4", "9.5", "100", "corr.csv", LOADED + dt.timedelta(days=3))]
+    tables = bar_stream.BarTables(f"{scratch}/tables", buckets=8)
+    for drop in (rows, late):
+        feed_df(spark, drop).write.mode("append").parquet(f"{scratch}/landing")
+        bar_stream.start_bar_stream(spark, f"{scratch}/landing", tables, with_indicators=True).awaitTermination()
+    stored = tables.open(spark)
+    rewritten = stored.read("indicators", bar_stream.CHANGES_SCHEMA, parts=stored.view().parts[1:]).collect()
+    assert len(rewritten) == 101 and min(r["date"] for r in rewritten) == dt.date(2020, 3, 1)
+    read = bar_stream._bars_of(stored, spark.createDataFrame([("T03",)], "ticker string"))
+    files = read.inputFiles()
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert files and "PartitionFilters: [isnotnull(bucket" in plan.replace("`", "") or "bucket" in plan.split("PartitionFilters")[1][:80]
+
+
+def test_batch_is_written_once_and_seen_whole(spark, scratch):
+    """Nothing is visible before the commit, and an interrupted attempt never is."""
+    tables = BatchTables(spark, f"{scratch}/log", buckets=2)
+    schema = spark.range(1).schema
+    tables.begin(3).write("a", spark.range(7), "id")
+    assert tables.read("a", schema).count() == 0
+    attempt = tables.begin(3)
+    attempt.write("a", spark.range(5), "id")
+    attempt.write("b", spark.range(2), "id")
+    attempt.commit()
+    assert tables.begin(3) is None
+    assert (tables.read("a", schema).count(), tables.read("b", schema).count()) == (5, 2)
+    more = tables.begin(1004)
+    more.write("a", spark.range(1), "id")
+    more.write("b", spark.range(1), "id")
+    more.commit()
+
+    # A fold switches both tables at once; what was read before it stays readable.
+    before = tables.view()
+    fold = tables.begin_fold(before)
+    for name in ("a", "b"):
+        fold.write(name, tables.read(name, schema, before).drop("bucket"), "id")
+        assert tables.view() == before
+    fold.commit()
+    assert len(tables.view().parts) == 1 and tables.begin_fold(tables.view()) is None
+    assert [tables.read("a", schema, v).count() for v in (before, None)] == [6, 6]
+    assert tables.begin(3) is None and tables.begin(1004) is None and tables.begin(1005) is not None
+
+
+def _plain_changes(spark, feed):
+    """Load day by load day: all indicators before and after, and which rows a change reaches."""
+    rows = feed.collect()
+    found, before = [], {}
+    for day in sorted({r.ingested_at.date() for r in rows}):
+        known = feed_df(spark, [tuple(r) for r in rows if r.ingested_at.date() <= day])
+        bars = {(r.ticker, r.date): tuple(r)[2:] for r in cleaning.clean_bars(known).collect()}
+        table = {(r.ticker, r.date): tuple(r)[2:] for r in indicators.indicator_table(cleaning.clean_bars(known)).collect()}
+        keys = sorted(bars)
+        for at, key in enumerate(keys):
+            change = "insert" if key not in before else "replace" if before[key] != bars[key] else None
+            near = [k for k in keys[max(0, at - 100):at] if k[0] == key[0] and before.get(k) != bars[k]]
+            if change or near:
+                found.append((day, *key, change or "follow", *table[key]))
+        before = bars
+    return sorted(found)
+
+
+def test_change_feed_has_the_rows_of_every_load_day(spark, scratch):
+    """Made-up loads: a bulk load, daily bars, late bars, corrections with new, equal and missing values, copies."""
+    at = lambda days: LOADED + dt.timedelta(days=days)
+    day = lambda i: (dt.date(2020, 1, 1) + dt.timedelta(days=i)).isoformat()
+    line = lambda n, t, i, close, source, loaded: (str(n), t, day(i), "5", "9", "4", close, "100", source, at(loaded))
+    bulk = [line(i, t, i, str(5 + i % 7), "bulk", 0) for t in ("A", "B") for i in range(260) if i not in (130, 255)]
+    daily = [line(0, "A", 260 + k, str(6 + k), f"eod{k}", k) for k in range(1, 7)]
+    late = [line(0, "A", 255, "7.5", "late", 3), line(1, "A", 130, "3", "late", 5), line(0, "B", 20, "8", "corr", 4),
+            line(1, "B", 21, str(5 + 21 % 7), "corr", 4), line(0, "B", 20, "", "corr2", 6), line(0, "NEW", 3, "1", "new", 5)]
+    feed = feed_df(spark, bulk + daily + late + late[:2])
+    tables = bar_stream.BarTables(f"{scratch}/tables", buckets=4)
+    for part in (feed.where(F.col("ingested_at") <= at(2)), feed.where(F.col("ingested_at") > at(2))):
+        part.write.mode("append").parquet(f"{scratch}/landing")
+        bar_stream.start_bar_stream(spark, f"{scratch}/landing", tables, with_indicators=True, by_load_day=True).awaitTermination()
+    found = sorted(map(tuple, bar_stream.indicator_changes(spark, tables).collect()))
+    assert found == _plain_changes(spark, feed)
+    assert sorted(bar_stream.current_indicators(spark, tables).collect()) == \
+        sorted(indicators.indicator_table(cleaning.clean_bars(feed)).collect())
 
 
 def test_request_streams_equal_batch_answers(spark, scratch):
@@ -121,6 +190,10 @@ def test_request_streams_equal_batch_answers(spark, scratch):
         request_stream.start_request_rates(spark, watched, rates).awaitTermination()
     expected = sorted(answer_requests(parse_requests(log), store).collect())
     assert sorted(request_stream.written_answers(spark, answers).collect()) == expected
+    # The ids of answered requests are kept on disk.
+    running = request_stream.start_request_answers(spark, watched, store, request_stream.StreamTables(f"{scratch}/again"))
+    running.awaitTermination()
+    assert {x["customMetrics"].get("rocksdbPutCount") is not None for x in running.lastProgress["stateOperators"]} == {True}
     expected_rates = sorted(hourly_status_counts(parse_requests(log)).collect())
     assert sorted(request_stream.current_rates(spark, rates).collect()) == expected_rates
 
@@ -128,3 +201,24 @@ def test_request_streams_equal_batch_answers(spark, scratch):
 def test_indicator_schema_of_stream_output(spark, scratch):
     tables = bar_stream.BarTables(f"{scratch}/empty")
     assert bar_stream.current_indicators(spark, tables).schema.fieldNames() == INDICATORS_SCHEMA.fieldNames()
+
+
+def test_request_tables_can_be_folded_between_batches(spark, scratch):
+    store = pack_history(indicators.indicator_table(cleaning.clean_bars(tiny_feed(spark))))
+    log = request_log_df(spark, ["AAA,2020", "AAA,2019", "ONE,2020", "NOPE,2020", "bad"] * 4)
+    watched, answers, rates = f"{scratch}/requests", request_stream.StreamTables(f"{scratch}/answers"), request_stream.StreamTables(f"{scratch}/rates")
+    # The second part repeats requests of the first.
+    for part in (log.where("request_id <= 12"), log.where("request_id > 6")):
+        part.write.mode("append").parquet(watched)
+        request_stream.start_request_answers(spark, watched, store, answers).awaitTermination()
+        request_stream.start_request_rates(spark, watched, rates).awaitTermination()
+        before = sorted(request_stream.written_answers(spark, answers).collect()), sorted(request_stream.current_rates(spark, rates).collect())
+        request_stream.compact_answers(spark, answers), request_stream.compact_rates(spark, rates)
+        assert before == (sorted(request_stream.written_answers(spark, answers).collect()),
+                          sorted(request_stream.current_rates(spark, rates).collect()))
+        assert not request_stream.compact_answers(spark, answers)
+    assert before[0] == sorted(answer_requests(parse_requests(log), store).collect())
+    hour = dt.datetime(2025, 3, 1, 12, 0)
+    # Per round of five: 3 days and 2 days of AAA, one of ONE, in eleven series each.
+    assert sorted(map(tuple, request_stream.hourly_service(spark, answers, rates).collect())) == \
+        [(hour, "dashboard", 16, 12, 4 * 6 * 11), (hour, "malformed", 4, 0, 0)]
