@@ -121,7 +121,7 @@ def with_rsi(df: DataFrame, span: int = RSI_SPAN) -> DataFrame:
         df = with_avg_gain_loss(df, span)
     strength = F.try_divide(F.lit(100.0) * F.col("avg_gain"),
                             F.col("avg_gain") + F.abs(F.col("avg_loss")))
-    return df.withColumn("rsi", _zero_if_null(F.round(strength, 4)))
+    return fill_null_zero(df.withColumn("rsi", F.round(strength, 4)), ["rsi"])
 
 
 def with_vpt_term(df: DataFrame) -> DataFrame:

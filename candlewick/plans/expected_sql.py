@@ -407,3 +407,97 @@ SELECT d.* FROM (SELECT *, CAST(year(date) AS INTEGER) AS year FROM ({_unpack(HI
 SEMI JOIN (SELECT * FROM ({REQUEST_PARSE_SQL}) WHERE status = 'dashboard') r ON r.ticker = d.ticker AND r.year = d.year
 """
 DASHBOARD_PAIRS_SQL = _long(_REQUESTED_DAYS, "ticker, year, pos, date")
+
+# Every version of a day that a later load replaced with other values, with the time it was shown.
+_OUTDATED_BARS = f"""
+SELECT ticker, CAST(year(date) AS INTEGER) AS year, date, ingested_at AS since, until, final_at FROM (
+  SELECT *, lead(ingested_at) OVER w AS until, last_value(ingested_at) OVER w AS final_at,
+         last_value({{'o': open, 'h': high, 'l': low, 'c': close, 'v': volume}}) OVER w AS final
+  FROM (SELECT * FROM ({TYPED_LINES_SQL}) WHERE valid
+        QUALIFY row_number() OVER (PARTITION BY ticker, date, ingested_at ORDER BY source_file DESC, line DESC) = 1)
+  WINDOW w AS (PARTITION BY ticker, date ORDER BY ingested_at ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))
+WHERE open IS DISTINCT FROM final.o OR high IS DISTINCT FROM final.h OR low IS DISTINCT FROM final.l
+   OR close IS DISTINCT FROM final.c OR volume IS DISTINCT FROM final.v
+"""
+OUTDATED_DASHBOARDS_SQL = f"""
+SELECT request_id, received_at, r.ticker, r.year, CAST(count(DISTINCT date) AS INTEGER) AS corrected_days,
+       max(final_at) AS corrected_at
+FROM ({REQUEST_PARSE_SQL}) r JOIN ({_OUTDATED_BARS}) b
+  ON b.ticker = r.ticker AND b.year = r.year AND b.since <= r.received_at AND r.received_at < b.until
+WHERE status = 'dashboard' GROUP BY ALL
+"""
+
+# The stored rows that can be repaired, their prices as bars, and the indicators of those bars.
+_PRICES = ["open", "close", "low", "high"]
+_AUDITED = f"""
+SELECT s.*, CASE WHEN ok THEN 'intact'
+                 WHEN {' AND '.join(f'coalesce(len(s.{c}) = len(s.dates), false)' for c in _PRICES)}
+                  AND NOT list_contains(list_transform(s.dates, lambda d: d IS NULL), true)
+                  AND len(list_distinct(s.dates)) = len(s.dates) THEN 'repaired' ELSE 'broken' END AS state
+FROM stock_store s JOIN ({STORE_AUDIT_SQL}) USING (ticker)
+"""
+_STORED_BARS = f"""
+SELECT ticker, dates[i] AS date, open[i] AS open, high[i] AS high, low[i] AS low, close[i] AS close, NULL::DOUBLE AS volume
+FROM (SELECT *, unnest(range(1, len(dates) + 1)) AS i FROM ({_AUDITED}) WHERE state = 'repaired')
+"""
+_REPAIRS = f"""
+SELECT ticker, {', '.join(f'list({c} ORDER BY date) AS {c}' for c in ['date', *_LISTS[1:]])}
+FROM ({INDICATOR_TABLE_SQL.replace(CLEAN_BARS_SQL, _STORED_BARS)}) GROUP BY ticker
+"""
+
+
+def _repaired(column: str) -> str:
+    new = f"coalesce(n.{'date' if column == 'dates' else column}, [])"
+    if column == "vpt":
+        new = "list_transform(s.dates, lambda d: NULL::DOUBLE)"
+    if column in ("dates", *_PRICES):
+        return f"CASE WHEN state = 'repaired' THEN {new} ELSE s.{column} END AS {column}"
+    return (f"CASE WHEN state = 'repaired' AND coalesce(len(s.{column}) <> len(s.dates), true) THEN {new} "
+            f"ELSE s.{column} END AS {column}")
+
+
+STORE_REPAIR_SQL = f"""
+SELECT s.ticker, state, {', '.join(map(_repaired, _LISTS))} FROM ({_AUDITED}) s LEFT JOIN ({_REPAIRS}) n USING (ticker)
+"""
+
+# What streams keep current: bars with their indicators, and answers by hour.
+BARS_AND_INDICATORS_SQL = f"""
+SELECT i.* EXCLUDE (open, high, low, close), b.open, b.high, b.low, b.close, b.volume
+FROM ({INDICATOR_TABLE_SQL}) i JOIN ({CLEAN_BARS_SQL}) b USING (ticker, date)
+"""
+HOURLY_SERVICE_SQL = f"""
+WITH days AS (SELECT ticker, CAST(year(date) AS INTEGER) AS year, 11 * count(*) AS rows FROM ({_ALL_DAYS}) GROUP BY 1, 2)
+SELECT date_trunc('hour', received_at) AS hour, status, count(*) AS requests,
+       count(*) FILTER (WHERE status = 'dashboard' AND rows > 0) AS answered,
+       CAST(coalesce(sum(rows) FILTER (WHERE status = 'dashboard'), 0) AS BIGINT) AS answer_rows
+FROM ({REQUEST_PARSE_SQL}) r LEFT JOIN days USING (ticker, year) GROUP BY 1, 2
+"""
+
+# The change feed: for every load day, each ticker's bars as they stood then.
+_LOADED = f"""
+SELECT *, CAST(ingested_at AS DATE) AS load_day FROM ({TYPED_LINES_SQL}) WHERE valid
+QUALIFY row_number() OVER (PARTITION BY ticker, date, load_day ORDER BY ingested_at DESC, source_file DESC, line DESC) = 1
+"""
+_VALUES = "{'o': open, 'h': high, 'l': low, 'c': close, 'v': volume}"
+_LOADED_CHANGES = f"""
+SELECT *, lead(load_day) OVER w AS until, dense_rank() OVER (PARTITION BY ticker ORDER BY date) AS place,
+       CASE WHEN lag(load_day) OVER w IS NULL THEN 'insert' WHEN lag({_VALUES}) OVER w IS DISTINCT FROM {_VALUES} THEN 'replace' END AS change
+FROM ({_LOADED}) WINDOW w AS (PARTITION BY ticker, date ORDER BY load_day)
+"""
+# No more days than the feed has load days can come between two bars later on.
+_BARS_BY_LOAD_DAY = f"""
+SELECT {{'t': c.ticker, 'd': d.load_day}} AS ticker, date, open, high, low, close, volume,
+       CASE WHEN c.load_day = d.load_day THEN change END AS change
+FROM changes c JOIN (SELECT ticker, load_day, min(place) AS first,
+                            (SELECT count(*) FROM changes l WHERE l.ticker = k.ticker AND l.load_day > k.load_day AND l.change = 'insert') AS later
+                     FROM changes k WHERE change IS NOT NULL GROUP BY ALL) d
+  ON c.ticker = d.ticker AND c.load_day <= d.load_day AND coalesce(d.load_day < c.until, true) AND place >= first - 100 - later
+"""
+INDICATOR_CHANGES_SQL = f"""
+WITH changes AS MATERIALIZED ({_LOADED_CHANGES}), loaded AS MATERIALIZED ({_BARS_BY_LOAD_DAY}),
+reached AS (SELECT ticker, date, change, count(change) OVER (PARTITION BY ticker ORDER BY date ROWS 100 PRECEDING) AS hits FROM loaded)
+SELECT ticker.d AS load_day, ticker.t AS ticker, date, coalesce(change, 'follow') AS change,
+       sma_10, sma_50, sma_100, daily_percentage, atr, vpt, rsi, open, close, low, high
+FROM ({INDICATOR_TABLE_SQL.replace(CLEAN_BARS_SQL, "SELECT * EXCLUDE (change) FROM loaded")}) JOIN reached USING (ticker, date)
+WHERE hits > 0
+"""

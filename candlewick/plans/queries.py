@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.operators import candles, cleaning, dashboard, history, indicators, requests, screens, weekly
+from candlewick.operators import candles, cleaning, corrections, dashboard, history, indicators, requests, screens, weekly
 from candlewick.operators.indicators import in_year
 from candlewick.plans import jobs
 from candlewick.schema import HISTORY_SCHEMA, INDICATORS_SCHEMA
@@ -235,6 +235,15 @@ def store_audit(spark: SparkSession, folder: str) -> DataFrame:
     return history.store_audit(stock_store(spark, folder))
 
 
+def store_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Adopt the stored histories as a store, repair it, and return its rows with what was done to each."""
+    work = new_work_dir(spark, "store_repair")
+    store = HistoryStore(spark, f"{work}/store")
+    store.import_table(stock_store(spark, folder))
+    report = spark.read.parquet(jobs.repair_store(store, f"{work}/report"))
+    return store.read().join(report, "ticker").select("ticker", "state", *HISTORY_SCHEMA.fieldNames()[1:])
+
+
 def store_lookup(spark: SparkSession, folder: str, ticker: str = TICKER) -> DataFrame:
     return stock_store(spark, folder).where(F.col("ticker") == F.lit(ticker))
 
@@ -293,6 +302,11 @@ def unanswered_requests(spark: SparkSession, folder: str) -> DataFrame:
                                          stock_store(spark, folder))
 
 
+def outdated_dashboards(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests whose dashboards showed bars that were corrected later."""
+    return corrections.outdated_dashboards(requests.parse_requests(request_log(spark, folder)), feed(spark, folder))
+
+
 def dashboard_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the store from the feed, then answer every logged request from it."""
     store = _refreshed_store(spark, folder)

@@ -31,15 +31,22 @@ def read_feed_csv(spark: SparkSession, path: str | list[str],
     Columns are matched to the header by name, whatever their order, and
     columns the library does not know are ignored.  Files with different headers
     can be mixed: Spark takes one header for all files of a read, so each layout
-    is read on its own.  ``source_file`` is the
+    is read on its own.  A file with lines but without a header that names ticker and
+    date raises an error that names it.  ``source_file`` is the
     base name of the file each line came from; ``ingested_at`` is the given
     load time (or the read time when none is given).
     """
-    header = F.lower("value").rlike(HEADER_LINE)
-    layouts = (spark.read.text(path).where(header).select("value", F.col("_metadata.file_path").alias("file"))
-               .groupBy("value").agg(F.collect_set("file").alias("files")).orderBy("value").collect())
-    parts = [_read_layout(spark, row.files, ingested_at) for row in layouts] or [_read_layout(spark, path, ingested_at)]
-    return reduce(DataFrame.unionByName, parts)
+    header = F.when(F.lower("value").rlike(HEADER_LINE), F.col("value"))
+    files = (spark.read.text(path).groupBy(F.col("_metadata.file_path").alias("file"))
+             .agg(F.max(header).alias("header")))
+    headers = [row[0] for row in files.select("header").distinct().orderBy("header").collect()]
+    if None in headers:
+        unknown = [row[0] for row in files.where("header is null").select("file").orderBy("file").limit(10).collect()]
+        raise ValueError(f"no header with ticker and date in {', '.join(unknown)}")
+    if len(headers) < 2:
+        return _read_layout(spark, path, ingested_at)
+    parts = [[row[0] for row in files.where(F.col("header") == x).select("file").collect()] for x in headers]
+    return reduce(DataFrame.unionByName, [_read_layout(spark, part, ingested_at) for part in parts])
 
 
 def _read_layout(spark: SparkSession, path: str | list[str], ingested_at: str | None) -> DataFrame:

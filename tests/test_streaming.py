@@ -104,9 +104,9 @@ def test_late_bar_rewrites_at_most_101_rows_and_reads_its_buckets(spark, scratch
     rewritten = stored.read("indicators", bar_stream.CHANGES_SCHEMA, parts=stored.view().parts[1:]).collect()
     assert len(rewritten) == 101 and min(r["date"] for r in rewritten) == dt.date(2020, 3, 1)
     read = bar_stream._bars_of(stored, spark.createDataFrame([("T03",)], "ticker string"))
-    files = read.inputFiles()
+    # The other buckets' files are cut off before the scan.
     plan = read._jdf.queryExecution().executedPlan().toString()
-    assert files and "PartitionFilters: [isnotnull(bucket" in plan.replace("`", "") or "bucket" in plan.split("PartitionFilters")[1][:80]
+    assert "bucket" in plan.split("PartitionFilters: [")[1].split("]")[0], plan
 
 
 def test_batch_is_written_once_and_seen_whole(spark, scratch):
