@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.llm.expressions import WORD
 from candlewick.llm.lines import drop_repeated_lines
 from candlewick.llm.mixing import mix_sources
 from candlewick.llm.packing import pack_documents
@@ -30,14 +31,16 @@ def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 def clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove lines that fail the quality rules, and documents that are mostly such lines."""
-    judged = judge_quality(docs, "__quality").where("__quality.kept")
-    return _with_text(judged.withColumn("text", F.col("__quality.cleaned")), docs.columns)
+    # A list of one verdict, or of none for a rejected document: so each text is judged once, not once per use.
+    kept = F.filter(F.array("__quality"), lambda verdict: verdict["kept"])
+    judged = judge_quality(docs, "__quality").select(*docs.columns, F.explode(kept).alias("__verdict"))
+    return _with_text(judged.withColumn("text", F.col("__verdict.cleaned")), docs.columns)
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Delete long line runs seen earlier, and documents of which nothing is left."""
+    """Delete long line runs seen earlier, and documents of which no word is left."""
     left = drop_repeated_lines(docs, removed="__removed")
-    return _with_text(left.where("__removed = 0 or trim(text) <> ''"), docs.columns)
+    return _with_text(left.where(F.col("text").rlike(WORD)), docs.columns)
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
