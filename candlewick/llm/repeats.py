@@ -30,6 +30,8 @@ from candlewick.llm.tables import written
 
 # An anchor is where the hash of this many bytes is smallest among all in a string.
 GRAM = 100
+# The longest strings whose surroundings fit into the two-byte lengths of a run.
+MOST_BYTES = 30_000
 # Positions that fit into the low bits of a hash; longer texts are taken in parts.
 PLACES = 1 << 22
 # Suffixes that a task sorts at once, and that one range of the merge holds on average.
@@ -203,14 +205,25 @@ def _sorted_runs(docs: DataFrame, length: int, ranges: int) -> DataFrame:
         held: list[tuple[bytes, bytes]] = []
 
         def runs() -> pa.RecordBatch:
-            held.sort()
-            parts: dict[int, list] = {}
-            for suffix in held:
-                parts.setdefault(int.from_bytes(suffix[0][:8], "big") * ranges >> 64, []).append(suffix)
+            # Anchors with equal surroundings repeat each other as far as these go: one is enough for the merge.
+            first: dict[tuple[bytes, bytes], bytes] = {}
+            settled: dict[bytes, int] = {}
+            for suffix, payload in held:
+                other = first.setdefault((suffix, payload[16:]), payload)
+                if other is not payload:
+                    settled[payload] = settled[other] = len(suffix) - 8
             held.clear()
-            return pa.RecordBatch.from_arrays(
-                [pa.array(list(parts), pa.int64()), pa.array([front_code(x) for x in parts.values()], pa.binary())],
-                ["range", "run"])
+            parts: dict[int, list] = {}
+            for (suffix, _), payload in sorted(first.items()):
+                parts.setdefault(int.from_bytes(suffix[:8], "big") * ranges >> 64, []).append((suffix, payload))
+            rows = [(key, front_code(x)) for key, x in parts.items()]
+            if settled:
+                spans = [(*struct.unpack_from("<qq", x), len(x) - 16, ahead) for x, ahead in settled.items()]
+                spans = np.array([(doc, place - back, place + ahead) for doc, place, back, ahead in spans], np.int64)
+                # Finished spans pass through the merge under negative numbers, spread over its tasks.
+                rows.append((-1 - int(spans[0, 0]) % ranges, spans.tobytes()))
+            keys, values = zip(*rows) if rows else ((), ())
+            return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(values, pa.binary())], ["range", "run"])
 
         for batch in batches:
             for doc, text, spots in zip(*(batch.column(k) for k in range(3))):
@@ -227,12 +240,16 @@ def _sorted_runs(docs: DataFrame, length: int, ranges: int) -> DataFrame:
     return docs.select("doc_id", "text", "spots").mapInArrow(sort, "range long, run binary")
 
 
-def _merged_spans(runs: DataFrame, length: int) -> DataFrame:
+def _merged_spans(runs: DataFrame, length: int, ranges: int) -> DataFrame:
     """Merge the runs of each range and find the repeated bytes around every anchor."""
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, current = [], None
         for batch in batches:
             for key, run in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if key < 0:
+                    found = np.frombuffer(run.as_py(), np.int64).reshape(-1, 3)
+                    yield pa.RecordBatch.from_arrays([pa.array(found[:, k]) for k in range(3)], ["doc_id", "start", "end"])
+                    continue
                 if key != current and held:
                     yield from spans(held)
                     held = []
@@ -264,7 +281,8 @@ def _merged_spans(runs: DataFrame, length: int) -> DataFrame:
         columns = list(zip(*rows)) or [()] * 3
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "end"])
 
-    rows = runs.repartition("range").sortWithinPartitions("range")
+    # A fixed number of partitions: runs are small until they are decoded, so they must not be joined by size.
+    rows = runs.repartition(ranges, "range").sortWithinPartitions("range")
     return rows.mapInArrow(merge, "doc_id long, start long, end long")
 
 
@@ -277,8 +295,10 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
 
     Returns per document ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``
     (removed runs), ``kept`` (the remaining bytes, end to end) and ``kept_sha256``.
-    Rows without a ``doc_id`` are left out.
+    Rows without a ``doc_id`` are left out.  ``length`` lies between 100 and 30,000.
     """
+    if not GRAM <= length <= MOST_BYTES:
+        raise ValueError(f"length must lie between {GRAM} and {MOST_BYTES}: {length}")
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")
     # A document with an exact copy is removed whole; one of the copies stands for all in the sort.
     named = written(docs.select("doc_id", F.sha2("text", 256).alias("sha")), "digests")
@@ -291,8 +311,8 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
     spots = written(spots.join(often, "gram", "left_semi").groupBy("doc_id").agg(
         F.collect_list(F.struct("place", "gram", "first", "last")).alias("spots")), "repeated-anchors")
     count = spots.agg(F.sum(F.size("spots"))).first()[0] or 0
-    runs = _sorted_runs(docs.join(spots, "doc_id"), length, max(16, count // RUN_SUFFIXES))
-    spans = written(_merged_spans(runs, length), "spans")
+    ranges = max(16, count // RUN_SUFFIXES)
+    spans = written(_merged_spans(_sorted_runs(docs.join(spots, "doc_id"), length, ranges), length, ranges), "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
