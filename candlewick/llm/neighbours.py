@@ -3,9 +3,13 @@
 NN-descent builds the graph: a point's neighbours are likely to be neighbours of
 each other, so each round joins every point's neighbours in both directions,
 compares them in pairs and keeps the best, until few lists change.  The first lists
-come from blocks of points around sampled pivots, whose number grows with the points.
-A query then walks the graph greedily from its own place, always on from the best
-points found so far, until all of these have been visited.
+come from blocks of points around sampled pivots; where a fixed number of pivots leaves
+blocks too large, these are split again by pivots of their own.
+A query then walks the graph greedily, always on from the best points found so far,
+until all of these have been visited.  It starts from its own place and from the best of
+a fixed sample of points, which every query is compared with: so it also gets out of a
+part of the graph that has no link to the rest, and a table as small as the sample is
+compared whole.
 
 Equal vectors are one point.  The graph is built and walked with one byte per
 coordinate and a scale for each vector, so that long vectors leave short ones exact;
@@ -14,7 +18,6 @@ the points found are scored again on the original vectors in double precision.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,17 +33,20 @@ from candlewick.llm.tables import written
 DEGREE = 40
 # Points that list a point among their neighbours and are joined with it, at most.
 REVERSE = 24
-# Sampled pivots at least, the blocks that each point joins, and the points compared in one block.
+# Sampled pivots at least and at most, the blocks that each point joins, and the points compared in one block.
 PIVOTS = 256
+MOST_PIVOTS = 4096
 BLOCKS = 6
 BLOCK_POINTS = 1000
-# Groups of pivots in which a point looks for its own.
-PIVOT_GROUPS = 12
+# Points of a large block that one group holds while the block is split.
+SPLIT_POINTS = 50_000
 # The graph is done when a round changes less than this share of the lists.
 CHANGED = 0.05
-# Best points of a query that are all visited, and points scored exactly.
+# Best points of a query that are all visited, at least; the better half is scored exactly.
 BEAM = 128
-SCORED = 64
+# Sampled points that every query is compared with, at least, and how many of them it starts from.
+SAMPLE = 1000
+STARTS = 4
 LIST = "array<struct<s:float,v:bigint>>"
 
 
@@ -118,45 +124,69 @@ def _best(lists: DataFrame, count: int) -> DataFrame:
     return merged.select("id", F.slice(once, 1, count).alias("near"))
 
 
-def _nearest_pivots(rows: np.ndarray, pivots: np.ndarray, groups: list[np.ndarray]) -> np.ndarray:
-    """The best ``BLOCKS`` pivots of each row, from the groups whose first pivots are nearest to it."""
-    count = min(BLOCKS, len(pivots))
-    heads = rows @ pivots[[x[0] for x in groups]].T
-    # A row's best pivots so far; -1 stands for none.
-    best, scores = np.full((len(rows), count), -1), np.full((len(rows), count), -np.inf, np.float32)
-    chosen = np.zeros(heads.shape, bool)
-    np.put_along_axis(chosen, np.argsort(-heads, axis=1, kind="stable")[:, :PIVOT_GROUPS], True, axis=1)
-    for k, group in enumerate(groups):
-        at = np.flatnonzero(chosen[:, k])
-        if len(at):
-            both = np.c_[scores[at], rows[at] @ pivots[group].T]
-            ids = np.c_[best[at], np.broadcast_to(group, (len(at), len(group)))]
-            top = np.argpartition(-both, count - 1, axis=1)[:, :count]
-            scores[at], best[at] = np.take_along_axis(both, top, axis=1), np.take_along_axis(ids, top, axis=1)
-    return best
+def _directions(codes: list[bytes]) -> np.ndarray:
+    """Pivots as vectors of length 1, or a long one would draw all points."""
+    rows = _matrix(codes)[0]
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _first_lists(points: DataFrame) -> DataFrame:
-    # So many that a block holds no more points on average than are compared at once.
-    wanted = max(PIVOTS, -(-points.count() * BLOCKS // BLOCK_POINTS))
-    pivots = points.orderBy(F.xxhash64("id")).limit(wanted).select("code").toArrow().column("code")
-    pivots = _matrix(pivots.to_pylist())[0] if len(pivots) else np.zeros((0, 1), np.float32)
-    # Only their directions count, or a long one would draw all points.
-    pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
-    # Each of the first pivots leads the group of those nearest to it.
-    heads = math.isqrt(len(pivots))
-    leader = np.concatenate([np.argmax(x @ pivots[:heads].T, axis=1) for x in np.array_split(pivots, heads)]) if heads else np.zeros(0, int)
-    leader[:heads] = np.arange(heads)
-    groups = [np.flatnonzero(leader == k) for k in range(heads)]
+def _around_pivots(points: DataFrame) -> DataFrame:
+    """Each point's blocks: those of its nearest pivots."""
+    count = points.count()
+    # A block holds no more points on average than are compared at once, and enough to fill its lists.
+    needed = -(-count * BLOCKS // BLOCK_POINTS)
+    wanted = min(max(needed, min(PIVOTS, count * BLOCKS // (5 * DEGREE)), 1), MOST_PIVOTS)
+    codes = points.orderBy(F.xxhash64("id"), "id").limit(wanted).select("code").toArrow().column("code").to_pylist()
+    pivots = _directions(codes) if codes else None
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                nearest = _nearest_pivots(_matrix(batch.column(1).to_pylist())[0], pivots, groups)
-                owner, place = np.nonzero(nearest >= 0)
+                scores = _matrix(batch.column(1).to_pylist())[0] @ pivots.T
+                own = min(BLOCKS, len(pivots))
+                nearest = np.argpartition(-scores, own - 1, axis=1)[:, :own]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(owner)), pa.array(nearest[owner, place].astype(np.int64))], ["id", "pivot"])
+                    [pa.array(nearest.ravel().astype(np.int64)), batch.column(0).take(pa.array(np.repeat(np.arange(len(batch)), own)))],
+                    ["block", "id"])
+
+    blocks = written(points.select("id", "code").mapInArrow(assign, "block long, id long"), "blocks")
+    reach = MOST_PIVOTS
+    while reach < needed:
+        blocks = written(_split_blocks(blocks, points), "blocks")
+        reach *= MOST_PIVOTS
+    return blocks
+
+
+def _split_blocks(blocks: DataFrame, points: DataFrame) -> DataFrame:
+    """Split blocks with too many points by pivots drawn from each of them."""
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _groups(batches):
+            leads = group.column("leads").to_numpy()
+            codes = group.column("code")
+            ids = group.column("id").to_numpy()
+            block = group.column("block").to_numpy()[~leads]
+            if leads.any() and len(block):
+                pivots = _directions(codes.filter(pa.array(leads)).to_pylist())
+                rows = _matrix(codes.filter(pa.array(~leads)).to_pylist())[0]
+                nearest = np.concatenate([np.argmax(x @ pivots.T, axis=1) for x in np.array_split(rows, len(rows) // 4096 + 1)])
+                block = mixed(block.astype(np.uint64) ^ mixed(ids[leads][nearest].astype(np.uint64))).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(block), pa.array(ids[~leads])], ["block", "id"])
+
+    sizes = blocks.groupBy("block").agg(F.count("*").alias("size"))
+    sized = blocks.join(sizes, "block")
+    large = sized.where(F.col("size") > BLOCK_POINTS).join(points.select("id", "code"), "id")
+    parts = F.ceil(F.col("size") / SPLIT_POINTS)
+    wanted = F.least(F.ceil(F.col("size") / BLOCK_POINTS) + 1, F.lit(MOST_PIVOTS))
+    members = large.select("block", F.pmod(F.xxhash64("id"), parts).alias("part"), F.lit(False).alias("leads"), "id", "code")
+    # Every part of a block gets all of the block's pivots.
+    pivots = large.where(F.pmod(F.xxhash64("id", "block"), "size") < wanted).select(
+        "block", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), F.lit(True).alias("leads"), "id", "code")
+    rows = members.unionByName(pivots).select(F.xxhash64("block", "part").alias("group"), "block", "leads", "id", "code")
+    split = rows.repartition("group").sortWithinPartitions("group", F.desc("leads"), "id").mapInArrow(assign, "block long, id long")
+    return split.unionByName(sized.where(F.col("size") <= BLOCK_POINTS).select("block", "id"))
+
 
+def _first_lists(points: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _groups(batches):
             ids = block.column("id").to_numpy()
@@ -167,10 +197,10 @@ def _first_lists(points: DataFrame) -> DataFrame:
                 top = np.argpartition(-scores, count - 1, axis=1)[:, :count]
                 yield _batch([(i, scores[k, t], ids[t]) for k, (i, t) in enumerate(zip(ids.tolist(), top))])
 
-    blocks = written(points.select("id", "code").mapInArrow(assign, "id long, pivot long"), "blocks")
-    parts = blocks.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK_POINTS).alias("parts"))
-    blocks = blocks.join(F.broadcast(parts), "pivot").select(
-        F.xxhash64("pivot", F.pmod(F.xxhash64("id", "pivot"), "parts")).alias("block"), "id")
+    blocks = _around_pivots(points)
+    parts = blocks.groupBy("block").agg(F.ceil(F.count("*") / BLOCK_POINTS).alias("parts"))
+    blocks = blocks.join(parts, "block").select(
+        F.xxhash64("block", F.pmod(F.xxhash64("id", "block"), "parts")).alias("block"), "id")
     rows = blocks.join(points.select("id", "code"), "id").select("block", "id", "code")
     lists = rows.repartition("block").sortWithinPartitions("block").mapInArrow(compare, f"id long, near {LIST}")
     return written(_best(lists, DEGREE), "graph")
@@ -229,8 +259,24 @@ def _changed(old: DataFrame, new: DataFrame) -> float:
     return after.join(before, "id", "left").agg(F.avg(differs)).first()[0] or 0.0
 
 
-def _walk(queries: DataFrame, graph: DataFrame, points: DataFrame) -> DataFrame:
-    """Points near each query, found by greedy steps through the graph."""
+def _walk(queries: DataFrame, graph: DataFrame, points: DataFrame, count: int) -> DataFrame:
+    """At least ``2 * count`` points near each query, or all, found by greedy steps through the graph."""
+    beam = max(BEAM, 4 * count)
+    sample = points.orderBy(F.xxhash64("id"), "id").limit(max(SAMPLE, beam)).select("id", "code").toArrow()
+    sampled, codes = sample.column("id").to_numpy(), sample.column("code").to_pylist()
+
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The best points of the sample for each query."""
+        for batch in batches:
+            rows = []
+            around, scales = _matrix(codes) if len(batch) else (None, None)
+            for query, own in zip(*(x.to_pylist() for x in batch.columns)):
+                vector, scale = _matrix([own])
+                scores = (around @ vector[0]) * (scales * scale)
+                best = np.argsort(-scores, kind="stable")[:beam]
+                rows.append((query, scores[best], sampled[best]))
+            yield _batch(rows)
+
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
@@ -255,20 +301,19 @@ def _walk(queries: DataFrame, graph: DataFrame, points: DataFrame) -> DataFrame:
     around = written(pairs.repartition("id").sortWithinPartitions("id").mapInArrow(
         gather, "id long, ids array<long>, codes binary"), "adjacency")
     vectors = written(queries.select(F.col("id").alias("query"), F.col("code").alias("own")), "queries")
-    found = None
-    front = vectors.select("query", F.col("query").alias("id"))
+    found = written(vectors.mapInArrow(begin, f"id long, near {LIST}"), "found")
+    starts = found.select(F.col("id").alias("query"), F.explode(F.slice("near", 1, STARTS)).alias("x")).select("query", "x.v")
+    front = written(vectors.select("query", F.col("query").alias("id")).union(starts).distinct(), "front")
     done = front
     while not front.isEmpty():
         rows = front.join(around, "id").join(vectors, "query").select("query", "own", "ids", "codes")
         new = rows.mapInArrow(step, f"id long, near {LIST}")
-        found = written(_best(new if found is None else found.unionByName(new), 2 * SCORED), "found")
-        best = found.select(F.col("id").alias("query"), F.explode(F.slice("near", 1, BEAM)).alias("x"))
+        found = written(_best(found.unionByName(new), beam), "found")
+        best = found.select(F.col("id").alias("query"), F.explode("near").alias("x"))
         fresh = best.select("query", F.col("x.v").alias("id")).join(done, ["query", "id"], "left_anti")
-        front = written(fresh.select("query", "id"), "front")
+        front = written(fresh, "front")
         done = done.unionByName(front)
-    if found is None:
-        return front.select("query", F.col("id").alias("v"))
-    return found.select(F.col("id").alias("query"), F.explode(F.slice("near", 1, SCORED)).alias("x")).select("query", "x.v")
+    return found.select(F.col("id").alias("query"), F.explode(F.slice("near", 1, beam // 2)).alias("x")).select("query", "x.v")
 
 
 def nearest_vectors(vectors: DataFrame, is_query, count: int = 20) -> DataFrame:
@@ -292,7 +337,7 @@ def nearest_vectors(vectors: DataFrame, is_query, count: int = 20) -> DataFrame:
 
     asked = members.where(is_query(F.col("vec_id")))
     queries = points.join(asked.select("id").distinct(), "id", "left_semi")
-    near = _walk(queries, graph, points)
+    near = _walk(queries, graph, points, count)
     near = near.unionByName(queries.select(F.col("id").alias("query"), F.col("id").alias("v"))).distinct()
     vector = points.select("id", "embedding")
     product = F.aggregate(F.zip_with("a", "b", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
