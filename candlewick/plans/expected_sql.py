@@ -501,3 +501,48 @@ SELECT ticker.d AS load_day, ticker.t AS ticker, date, coalesce(change, 'follow'
 FROM ({INDICATOR_TABLE_SQL.replace(CLEAN_BARS_SQL, "SELECT * EXCLUDE (change) FROM loaded")}) JOIN reached USING (ticker, date)
 WHERE hits > 0
 """
+
+MARKET_SUMMARY_SQL = f"""
+WITH moves AS (
+  SELECT date, close, sma_100,
+         CASE WHEN date - lag(date) OVER w <= 7 AND close <> 0 AND lag(close) OVER w <> 0
+              THEN (close - lag(close) OVER w) / lag(close) OVER w END AS move
+  FROM ({CLEAN_BARS_SQL}) JOIN ({SMA_SET_SQL}) USING (ticker, date) WINDOW w AS (PARTITION BY ticker ORDER BY date)),
+days AS (
+  SELECT date, count(*) AS bars, count(*) FILTER (WHERE move > 0) AS rising, count(*) FILTER (WHERE move < 0) AS falling,
+         count(*) FILTER (WHERE move = 0) AS unchanged,
+         count(*) FILTER (WHERE close - sma_100 > abs(sma_100) * 1e-9::DOUBLE) AS above_sma_100, avg(move) AS mean_return
+  FROM moves GROUP BY date)
+SELECT *, 100 * product(1 + coalesce(mean_return, 0)) OVER (ORDER BY date) AS index_level FROM days
+"""
+
+# Every trading day that each ticker should have, and the runs of those it lacks.
+MISSING_BARS_SQL = f"""
+WITH bars AS MATERIALIZED (SELECT ticker, date FROM ({CLEAN_BARS_SQL})),
+listed AS (SELECT ticker, min(date) AS first, max(date) AS last FROM bars GROUP BY ticker),
+days AS (SELECT date, count(*) AS n FROM bars GROUP BY date),
+trading AS (
+  SELECT date, row_number() OVER (ORDER BY date) AS day
+  FROM (SELECT date, n FROM days JOIN listed ON date BETWEEN first AND last GROUP BY date, n HAVING 2 * n > count(*))),
+expected AS (
+  SELECT l.ticker, t.date, day, b.date IS NULL AS missing, avg(CAST(b.date IS NULL AS INTEGER)) OVER (PARTITION BY l.ticker) AS share
+  FROM listed l JOIN trading t ON t.date BETWEEN first AND last LEFT JOIN bars b ON b.ticker = l.ticker AND b.date = t.date)
+SELECT ticker, min(date) AS first_missing, max(date) AS last_missing, CAST(count(*) AS INTEGER) AS missing_days
+FROM (SELECT *, day - row_number() OVER (PARTITION BY ticker ORDER BY day) AS run FROM expected WHERE missing AND share < 0.5)
+GROUP BY ticker, run
+"""
+
+# The others between two requests for one dashboard, each at its first request between them.
+CACHE_HIT_CURVE_SQL = f"""
+WITH numbered AS (
+  SELECT ticker, year, row_number() OVER (ORDER BY received_at, request_id) AS n FROM ({REQUEST_PARSE_SQL}) WHERE status = 'dashboard'),
+asked AS MATERIALIZED (SELECT n, coalesce(lag(n) OVER (PARTITION BY ticker, year ORDER BY n), 0) AS last FROM numbered),
+others AS MATERIALIZED (
+  SELECT a.n, count(b.n) AS others FROM asked a LEFT JOIN asked b ON b.n > a.last AND b.n < a.n AND b.last < a.last
+  WHERE a.last > 0 GROUP BY a.n),
+sizes AS (SELECT CAST(1 AS BIGINT) << k AS capacity FROM range(40) t(k)
+          WHERE k = 0 OR CAST(1 AS BIGINT) << (k - 1) < (SELECT count(*) FROM asked WHERE last = 0))
+SELECT *, hits / requests AS hit_rate FROM (
+  SELECT capacity, (SELECT count(*) FROM others WHERE others.others < capacity) AS hits, (SELECT count(*) FROM asked) AS requests FROM sizes)
+WHERE requests > 0
+"""

@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.operators import candles, cleaning, corrections, dashboard, history, indicators, requests, screens, weekly
+from candlewick.operators import (cache, candles, cleaning, corrections, dashboard, history, indicators, market, requests,
+                                  screens, weekly)
 from candlewick.operators.indicators import in_year
 from candlewick.plans import jobs
 from candlewick.schema import HISTORY_SCHEMA, INDICATORS_SCHEMA
@@ -252,6 +253,16 @@ def unpack_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.unpack_history(stock_store(spark, folder))
 
 
+def market_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: tickers that rose and fell, those above their long average, and an equally weighted index."""
+    return market.market_summary(bars(spark, folder))
+
+
+def missing_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Trading days missing from the tickers' histories, to be asked for."""
+    return market.missing_bars(cleaning.valid_days(feed(spark, folder)))
+
+
 # Dashboard views ------------------------------------------------------------------------
 
 def _store_days(spark: SparkSession, folder: str, ticker: str, year: int,
@@ -293,6 +304,11 @@ def top_requested_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return requests.top_requested_pairs(requests.parse_requests(request_log(spark, folder)))
 
 
+def cache_hit_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of requests that caches of growing size would have answered."""
+    return cache.cache_hit_curve(requests.parse_requests(request_log(spark, folder)))
+
+
 def dashboard_batch(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.serve_requests(request_log(spark, folder), stock_store(spark, folder))
 
