@@ -7,7 +7,8 @@ threshold.  The join is exact:
 2. If two sets are similar enough, the first few of their shingles, in any
    fixed order, share one.  The order puts common shingles last, so passages
    that many documents quote bring few documents together.
-3. Documents that share such a shingle form a tile, sorted by set size.  Inside
+3. Documents that share such a shingle form a tile, sorted by set size; of shingles
+   that bring the same documents together, one is kept.  Inside
    a tile, only neighbours of compatible size are compared, first by hashed
    bitmaps: the bits in which they differ bound the overlap from above.
 4. Pairs that pass are compared again by bitmaps as wide as their sets need, and
@@ -115,6 +116,18 @@ def _signatures(docs: DataFrame, width: int, percent: int, common: np.ndarray) -
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, schema)
 
 
+def _distinct_tiles(rows: DataFrame) -> DataFrame:
+    """One shingle for each set of two or more documents that share one.
+
+    The shingles of a shared passage bring the same documents together, so one of
+    them is enough.  Equal sets have the same size, smallest document and 64-bit
+    combined hash of all documents.
+    """
+    members = rows.groupBy("token").agg(
+        F.count("*").alias("c"), F.min("id").alias("first"), F.bit_xor(F.xxhash64("id")).alias("all"))
+    return members.where("c > 1").groupBy("c", "first", "all").agg(F.min("token").alias("token")).select("token")
+
+
 def _blocks(tiles: DataFrame, trees: bool) -> DataFrame:
     """Tiles with documents that are not yet connected, in blocks of bounded size.
 
@@ -131,56 +144,48 @@ def _blocks(tiles: DataFrame, trees: bool) -> DataFrame:
                        "id", "label", "part", (F.col("part") != F.col("other")).alias("crossed"))
 
 
-def _overlap_allows(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, percent: int,
-                    seen: np.ndarray | float = 1.0) -> np.ndarray:
-    """Whether two sets can be similar enough, by the bits in which their bitmaps differ.
-
-    ``seen`` is the share of differing shingles taken to show in the bitmaps; with
-    1 the test never refuses a link.
-    """
-    differ = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64) / seen
+def _overlap_allows(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether two sets can be similar enough, by the bits in which their bitmaps differ; never refuses a link."""
+    differ = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
     total = n_a + n_b
     overlap = (total - differ) // 2
     return 100 * overlap >= percent * (total - overlap)
 
 
-def _spanning_tree(bits: np.ndarray, sizes: np.ndarray, labels: np.ndarray, percent: int) -> tuple[list[int], list[int]]:
-    """Edges that connect the rows whose bitmaps look similar enough, one for each label that is reached.
+def _spanning_tree(bits: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> tuple[list[int], list[int]]:
+    """Edges that connect all labels, each along the most similar pair, as Prim's algorithm finds them.
 
-    The caller's test of the pair follows, so a wrong guess costs time, not links.
+    A document that links with any other of the block so meets its likeliest partner.
+    The caller's test of the pairs follows, so a wrong guess costs time, not links.
     """
     groups = np.unique(labels, return_inverse=True)[1]
     order = np.argsort(groups, kind="stable")
     bounds = np.searchsorted(groups[order], np.arange(groups.max() + 2))
-    waiting = np.ones(len(bits), bool)
     # Bits that common shingles set hide a part of the differences; full bitmaps say nothing.
     seen = np.where(sizes < BITMAP_BITS, np.exp(-sizes / BITMAP_BITS), 1.0)
+    rest = np.arange(len(bits))
+    nearest = np.full(len(bits), -1)
+    distance = np.full(len(bits), np.inf)
     starts, ends = [], []
-    for first in range(len(bits)):
-        if not waiting[first]:
-            continue
-        front = order[bounds[groups[first]]:bounds[groups[first] + 1]].tolist()
-        waiting[front] = False
-        while front:
-            row = front.pop()
-            rest = np.flatnonzero(waiting)
-            if not len(rest):
-                return starts, ends
-            near = rest[_overlap_allows(bits[rest], bits[row], sizes[rest], sizes[row], percent, seen[row])]
-            reached, chosen = np.unique(groups[near], return_index=True)
-            for group, end in zip(reached.tolist(), near[chosen].tolist()):
-                starts.append(row)
-                ends.append(end)
-                members = order[bounds[group]:bounds[group + 1]]
-                waiting[members] = False
-                front.extend(members.tolist())
+    while len(rest):
+        end = int(rest[np.argmin(distance[rest])])
+        if nearest[end] >= 0:
+            starts.append(int(nearest[end]))
+            ends.append(end)
+        rest = rest[groups[rest] != groups[end]]
+        for row in order[bounds[groups[end]]:bounds[groups[end] + 1]].tolist() if len(rest) else ():
+            differ = np.bitwise_count(bits[rest] ^ bits[row]).sum(axis=1, dtype=np.int64) / seen[row]
+            apart = differ / (sizes[rest] + sizes[row])
+            closer = apart < distance[rest]
+            distance[rest[closer]] = apart[closer]
+            nearest[rest[closer]] = row
     return starts, ends
 
 
 def _candidates(blocks: DataFrame, percent: int, trees: bool) -> DataFrame:
     """Pairs of a block whose bitmaps allow a link and that are not yet connected.
 
-    ``trees``: of large blocks, only a spanning tree of the likely links.
+    ``trees``: of large blocks, only a spanning tree of the likeliest links.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -218,7 +223,7 @@ def _candidates(blocks: DataFrame, percent: int, trees: bool) -> DataFrame:
             large = last - first > TREE_ROWS
             for k in np.unique(first[large]).tolist():
                 block = slice(k, int(last[k]))
-                x, y = _spanning_tree(bits[block], sizes[block], labels[block], percent)
+                x, y = _spanning_tree(bits[block], sizes[block], labels[block])
                 yield from passing(np.array(x, np.int64) + k, np.array(y, np.int64) + k)
             active = active[~large]
         # Rows of a block are sorted by size: compare each with the next, the one after, and so on.
@@ -308,7 +313,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     chosen = named.where("doc_id = class_id").select("doc_id")
     rows = signed.join(chosen, "doc_id", "left_semi").select(
         F.col("doc_id").alias("id"), F.explode("lead").alias("token"))
-    shared = rows.groupBy("token").agg(F.count("*").alias("c")).where("c > 1").select("token")
+    shared = _distinct_tiles(rows)
     place = F.row_number().over(Window.partitionBy("id").orderBy("token"))
     rows = written(rows.join(shared, "token", "left_semi").withColumn("place", place), "tiles")
     sizes_and_bits = signed.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "bits")
@@ -329,6 +334,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         b = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right_set"))
         common = F.size(F.array_intersect("left_set", "right_set"))
         likely = written(_likely(pairs, sets, percent), "likely-pairs")
+        # Only arrays that are compared move.
+        a, b = (frame.join(likely.select(end).distinct(), end, "left_semi") for frame, end in ((a, "a"), (b, "b")))
         found = (likely.join(a, "a").join(b, "b").withColumn("common", common)
                  .where(100 * F.col("common") >= percent * (F.size("left_set") + F.size("right_set") - F.col("common")))
                  .select("a", "b"))
