@@ -546,3 +546,15 @@ SELECT *, hits / requests AS hit_rate FROM (
   SELECT capacity, (SELECT count(*) FROM others WHERE others.others < capacity) AS hits, (SELECT count(*) FROM asked) AS requests FROM sizes)
 WHERE requests > 0
 """
+
+PRICE_PEERS_SQL = f"""
+WITH moves AS MATERIALIZED (
+  SELECT ticker, date, (close - p) / p AS move FROM ({_STEP1}) WHERE year(date) = 2025 AND close <> 0 AND p <> 0),
+pairs AS (
+  SELECT a.ticker, b.ticker AS peer, corr(a.move, b.move) AS correlation, CAST(count(*) AS INTEGER) AS common_days
+  FROM moves a JOIN moves b ON a.date = b.date AND a.ticker <> b.ticker GROUP BY a.ticker, b.ticker
+  HAVING count(*) >= 60 AND min(a.move) < max(a.move) AND min(b.move) < max(b.move))
+SELECT ticker, CAST(row_number() OVER (PARTITION BY ticker ORDER BY round(correlation, 9) DESC, peer) AS INTEGER) AS rank,
+  peer, correlation, common_days
+FROM pairs QUALIFY rank <= 10
+"""

@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.operators import (cache, candles, cleaning, corrections, dashboard, history, indicators, market, requests,
-                                  screens, weekly)
+from candlewick.operators import (cache, candles, cleaning, corrections, dashboard, history, indicators, market, peers,
+                                  requests, screens, weekly)
 from candlewick.operators.indicators import in_year
 from candlewick.plans import jobs
 from candlewick.schema import HISTORY_SCHEMA, INDICATORS_SCHEMA
@@ -258,6 +258,11 @@ def market_summary(spark: SparkSession, folder: str) -> DataFrame:
     return market.market_summary(bars(spark, folder))
 
 
+def price_peers(spark: SparkSession, folder: str, year: int = FEED_YEAR) -> DataFrame:
+    """The ten tickers whose daily returns over a year were most like each ticker's."""
+    return peers.price_peers(bars(spark, folder), year)
+
+
 def missing_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Trading days missing from the tickers' histories, to be asked for."""
     return market.missing_bars(cleaning.valid_days(feed(spark, folder)))
