@@ -55,6 +55,14 @@ def test_prepared_dashboards_are_read_from_one_bucket_and_replaced_by_a_rerun(sp
     assert jobs.read_dashboards(spark, f"{scratch}/cache").count() == 11
 
 
+def test_a_prepared_dashboard_is_stored_as_one_row(spark, scratch):
+    from builders import request_log_df
+
+    store = pack_history(indicators.indicator_table(cleaning.clean_bars(tiny_feed(spark))))
+    path = jobs.prepare_dashboards(request_log_df(spark, ["AAA,2020", "AAA,2020", "ONE,2020"]), store, f"{scratch}/cache")
+    assert {(r.ticker, r.year, len(r.days)) for r in spark.read.parquet(path).collect()} == {("AAA", 2020, 3), ("ONE", 2020, 1)}
+
+
 def test_answers_scan_the_log_twice_at_most(spark, scratch):
     from builders import request_log_df
     from candlewick.sources.requests import read_request_log
