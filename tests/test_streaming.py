@@ -10,7 +10,7 @@ from candlewick.operators.requests import hourly_status_counts, parse_requests
 from candlewick.schema import INDICATORS_SCHEMA
 from candlewick.streaming import bars as bar_stream
 from candlewick.streaming import requests as request_stream
-from candlewick.streaming.segments import BatchTables
+from candlewick.streaming.segments import BatchTables, fingerprint, row_hash
 
 
 def _ramp_lines(n, source_file, ingested_at, start_line=0, close_shift=0.0, first_day=0):
@@ -109,6 +109,12 @@ def test_late_bar_rewrites_at_most_101_rows_and_reads_its_buckets(spark, scratch
     assert "bucket" in plan.split("PartitionFilters: [")[1].split("]")[0], plan
 
 
+def test_rows_can_be_compared_by_hashes_taken_before(spark):
+    rows = spark.range(50).select("id", (F.col("id") * 2).alias("twice"))
+    hashed = rows.select(row_hash(rows.columns).alias("hash"))
+    assert fingerprint(hashed, F.col("hash")) == fingerprint(rows) != fingerprint(rows.where("id > 0"))
+
+
 def test_batch_is_written_once_and_seen_whole(spark, scratch):
     """Nothing is visible before the commit, and an interrupted attempt never is."""
     tables = BatchTables(spark, f"{scratch}/log", buckets=2)
