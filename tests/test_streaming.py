@@ -115,6 +115,22 @@ def test_rows_can_be_compared_by_hashes_taken_before(spark):
     assert fingerprint(hashed, F.col("hash")) == fingerprint(rows) != fingerprint(rows.where("id > 0"))
 
 
+def test_latest_stored_version_of_a_bar_counts(spark):
+    """A batch gets the stored bars with their older versions and picks the latest where it needs them."""
+    def bar(day, close, loaded, file, load_day=None, change=None):
+        return ("AAA", dt.date(2020, 1, day), close, close, close, close, 10.0, LOADED + dt.timedelta(days=loaded), file, 0, load_day, change)
+    old = [bar(2, 5.0, 0, "a.csv"), bar(2, 8.0, 1, "b.csv"), bar(3, 6.0, 0, "a.csv")]
+    state = spark.createDataFrame(old, bar_stream.VERSIONS_SCHEMA)
+    day = dt.date(1970, 1, 1)
+    lines = spark.createDataFrame([bar(2, 5.0, 2, "c.csv", day), bar(3, 7.0, -1, "c.csv", day), bar(4, 9.0, 2, "c.csv", day)],
+                                  bar_stream.VERSIONS_SCHEMA).drop("change")
+    versions = bar_stream.new_versions(lines, state)
+    assert sorted((r["date"].day, r["change"]) for r in versions.collect()) == [(2, "replace"), (4, "insert")]
+    late = versions.where(F.dayofmonth("date") == 4)
+    rows = bar_stream.rewritten_rows(state, late).collect()
+    assert [(r["date"].day, r["close"], r["sma_10"]) for r in rows] == [(4, 9.0, (8.0 + 6.0 + 9.0) / 3)]
+
+
 def test_batch_is_written_once_and_seen_whole(spark, scratch):
     """Nothing is visible before the commit, and an interrupted attempt never is."""
     tables = BatchTables(spark, f"{scratch}/log", buckets=2)
