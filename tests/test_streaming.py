@@ -220,6 +220,16 @@ def test_request_streams_equal_batch_answers(spark, scratch):
     assert sorted(request_stream.current_rates(spark, rates).collect()) == expected_rates
 
 
+def test_a_request_batch_is_written_in_few_files(spark, scratch):
+    store = pack_history(indicators.indicator_table(cleaning.clean_bars(tiny_feed(spark))))
+    request_log_df(spark, ["AAA,2020", "ONE,2020"] * 50).write.parquet(f"{scratch}/requests")
+    answers = request_stream.StreamTables(f"{scratch}/answers")
+    request_stream.start_request_answers(spark, f"{scratch}/requests", store, answers).awaitTermination()
+    written = answers.open(spark).read("answers", request_stream.ANSWERS_SCHEMA)
+    assert written.count() == 100
+    assert len(written.inputFiles()) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_indicator_schema_of_stream_output(spark, scratch):
     tables = bar_stream.BarTables(f"{scratch}/empty")
     assert bar_stream.current_indicators(spark, tables).schema.fieldNames() == INDICATORS_SCHEMA.fieldNames()
