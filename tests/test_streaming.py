@@ -198,6 +198,15 @@ def test_change_feed_has_the_rows_of_every_load_day(spark, scratch):
         sorted(indicators.indicator_table(cleaning.clean_bars(feed)).collect())
 
 
+def test_changes_far_apart_do_not_take_in_the_bars_between(spark):
+    day = dt.date(2025, 3, 3)
+    changes = spark.createDataFrame(
+        [("AAA", 500, day, "replace"), ("AAA", 650, day, "replace"), ("AAA", 3000, day, "insert")],
+        "ticker string, place int, load_day date, change string")
+    found = bar_stream.changed_stretches(changes).select("first", "last").collect()
+    assert sorted(map(tuple, found)) == [(400, 750), (2900, 3100)]
+
+
 def test_request_streams_equal_batch_answers(spark, scratch):
     store = pack_history(indicators.indicator_table(cleaning.clean_bars(tiny_feed(spark))))
     log = request_log_df(spark, ["AAA,2020", "AAA,2019", "ONE,2020", "bad", None] * 3)
